@@ -36,13 +36,27 @@ def amenity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.amenity_scores(locs, pairs)
 
 
-def _context(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+def lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     t = Tables(spark, tables_dir)
-    return valuation.valuation_context(
-        requests, serving(spark, tables_dir, rank=True), crime.crime_scores(t.news), crime.news_cities(t.news),
+    return valuation.context_lookups(
+        serving(spark, tables_dir, rank=True), crime.crime_scores(t.news), crime.news_cities(t.news),
         amenity_scores(spark, tables_dir), latest_weather(spark, tables_dir))
 
 
+def write_lookups(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the context lookups as stage tables and return them read back."""
+    out = {}
+    for name, df in lookups(spark, tables_dir).items():
+        path = os.path.join(out_dir, name)
+        write_stage(df, path)
+        out[name] = read_stage(spark, path)
+    return out
+
+
+def _context(spark: SparkSession, tables_dir: str, requests: DataFrame, lk=None) -> DataFrame:
+    return valuation.apply_context(requests, lk or lookups(spark, tables_dir))
+
+
 def valuation_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _context(spark, tables_dir, Tables(spark, tables_dir).requests)
     return ctx.select("request_id", *valuation.CONTEXT_COLUMNS)
@@ -61,8 +75,9 @@ def neighborhood_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stand_in_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valuation arithmetic on a stand-in base price (size x local median price per sqft)."""
     t = Tables(spark, tables_dir)
-    ctx = _context(spark, tables_dir, t.requests)
-    based = valuation.stand_in_base_price(ctx, serving(spark, tables_dir))
+    lk = lookups(spark, tables_dir)
+    ctx = _context(spark, tables_dir, t.requests, lk)
+    based = valuation.stand_in_base_price(ctx, lk)
     return valuation.adjust_valuation(based).select("request_id", *VALUE_COLUMNS)
 
 
@@ -107,8 +122,8 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stage(spark, trained_model(spark, tables_dir)["metrics"])
 
 
-def _priced(spark: SparkSession, tables_dir: str, ctx: DataFrame) -> DataFrame:
-    fitted = PipelineModel.load(trained_model(spark, tables_dir)["model"])
+def _priced(spark: SparkSession, tables_dir: str, ctx: DataFrame, fitted: PipelineModel | None = None) -> DataFrame:
+    fitted = fitted or PipelineModel.load(trained_model(spark, tables_dir)["model"])
     inputs = valuation.model_inputs(ctx)
     with_rank = inputs.where(F.col("neighborhood_rank").isNotNull())
     no_rank = inputs.where(F.col("neighborhood_rank").isNull()).withColumn(
@@ -121,9 +136,11 @@ def predict_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _priced(spark, tables_dir, ctx).select("request_id", "neighborhood_rank", "base_price")
 
 
-def value_requests(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
-    ctx = _context(spark, tables_dir, requests)
-    priced = _priced(spark, tables_dir, ctx)
+def value_requests(spark: SparkSession, tables_dir: str, requests: DataFrame, lk=None,
+                   fitted: PipelineModel | None = None) -> DataFrame:
+    """Context, model base price and adjusted valuation of a request table."""
+    ctx = _context(spark, tables_dir, requests, lk)
+    priced = _priced(spark, tables_dir, ctx, fitted)
     return valuation.adjust_valuation(priced).select(
         "request_id", *valuation.CONTEXT_COLUMNS, *VALUE_COLUMNS)
 
