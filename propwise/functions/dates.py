@@ -13,11 +13,19 @@ AS_OF = _dt.date(2024, 7, 1)
 DEFAULT_LISTING_DATE = _dt.date(2025, 2, 19)
 # Absolute formats, tried in this order; each must parse the whole text.
 DATE_FORMATS = ("yyyy-MM-dd", "MMM d, yyyy", "M/d/yyyy", "d/M/yyyy")
+# Shape each format needs; only matching texts are handed to the parser,
+# which keeps failed parse attempts (and their exceptions) off the hot path.
+_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
 
 
 def absolute_date(c: Column) -> Column:
     """First of the absolute formats that parses the whole text, else null."""
-    return F.coalesce(*[F.try_to_date(c, f) for f in DATE_FORMATS])
+    return F.coalesce(*[F.when(c.rlike(_SHAPES[f]), F.try_to_date(c, f)) for f in DATE_FORMATS])
 
 
 def listing_date(c: Column, as_of: _dt.date = AS_OF) -> Column:

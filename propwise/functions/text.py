@@ -24,24 +24,23 @@ def norm(c: Column | str) -> Column:
     return F.lower(strip_unicode(c))
 
 
+# Marker placed before each letter run that follows a non-letter, so that
+# initcap (which starts words only after spaces) starts a word there too.
+_RUN_MARK = "\ufdd0 "
+
+
 def title_case(c: Column | str, strip: bool = True) -> Column:
     """Title-case every maximal run of letters; other characters stay as they are.
 
-    ``initcap`` only capitalizes after spaces; here a letter run starts after
-    any non-letter, so ``j.p. nagar`` becomes ``J.P. Nagar`` and ``1st`` becomes
-    ``1St``. The text is split into alternating letter and non-letter pieces,
-    each letter piece is capitalized, and the pieces are joined again.
+    ``initcap`` only starts a word after a space; here a letter run starts
+    after any non-letter, so ``j.p. nagar`` becomes ``J.P. Nagar`` and ``1st``
+    becomes ``1St``. A marker and a space are inserted before every letter run
+    that follows another non-letter, ``initcap`` capitalizes, and the markers
+    are removed again. All three steps are code-generated expressions.
     """
     base = strip_unicode(c) if strip else _col(c)
-    pieces = F.regexp_extract_all(base, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    fixed = F.transform(
-        pieces,
-        lambda p: F.when(
-            p.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-        ).otherwise(p),
-    )
-    return F.when(base.isNotNull(), F.array_join(fixed, ""))
+    marked = F.regexp_replace(base, r"(?<=[^\p{L} ])(?=\p{L})", _RUN_MARK)
+    return F.regexp_replace(F.initcap(marked), _RUN_MARK, "")
 
 
 def size_mid(c: Column | str) -> Column:

@@ -27,7 +27,7 @@ def with_outlier_columns(listings: DataFrame) -> DataFrame:
 
 
 def _exact_quartiles(df: DataFrame, col: str):
-    q = grouped_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], col, {"q1": 0.25, "q3": 0.75}, bins=256)
+    q = grouped_quantiles(df, [], col, {"q1": 0.25, "q3": 0.75})
     row = q.select("n_values", "q1", "q3").first()
     return (row["n_values"], row["q1"], row["q3"]) if row else (0, None, None)
 

@@ -25,6 +25,18 @@ from pyspark.sql import functions as F
 
 DEFAULT_BINS = 64
 SKETCH_ACCURACY = 10000
+# Groups up to this many values are sorted whole in one window partition
+# (their size is bounded); only larger groups are cut into bins.
+SPLIT_ROWS = 100_000
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``; without keys the right side is one row or a few rows per
+    bin (a fixed bound), so it is broadcast instead of sending every row to
+    one partition through a constant key."""
+    if keys:
+        return left.join(right, list(keys), how)
+    return left.join(F.broadcast(right), F.lit(True), how)
 
 
 def _cut_points(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
@@ -35,11 +47,11 @@ def _cut_points(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def _with_bin(values: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    joined = values.join(cuts, list(keys), "inner")
-    return joined.withColumn(
-        "_bin", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-    ).drop("_cuts")
+def _with_bin(values: DataFrame, cuts: DataFrame, keys: Sequence[str], split_rows: int) -> DataFrame:
+    joined = _join(values, cuts, keys)
+    binned = F.when(F.col("_n") <= split_rows, F.lit(0)).otherwise(
+        F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
+    return joined.withColumn("_bin", binned).drop("_cuts")
 
 
 def _bin_offsets(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +61,8 @@ def _bin_offsets(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                      probs: Mapping[str, float], bins: int = DEFAULT_BINS) -> DataFrame:
+                      probs: Mapping[str, float], bins: int = DEFAULT_BINS,
+                      split_rows: int = SPLIT_ROWS) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     ``probs`` maps output column names to probabilities. Quantile q of n
@@ -64,7 +77,7 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     for k in keys:
         values = values.where(F.col(k).isNotNull())
     cuts = _cut_points(values, keys, bins)
-    binned = _with_bin(values, cuts, keys)
+    binned = _with_bin(values, cuts, keys, split_rows)
     offsets = _bin_offsets(binned, keys)
 
     # Wanted 0-based positions: floor and ceiling of q·(n - 1) per probability.
@@ -79,16 +92,16 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                              F.floor("_pos").alias("_lo"), F.ceil("_pos").alias("_hi"))
     positions = (targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r"))
                  .distinct())
-    wanted_bins = (positions.join(offsets, keys, "inner")
+    wanted_bins = (_join(positions, offsets, keys)
                    .where((F.col("_r") >= F.col("_before"))
                           & (F.col("_r") < F.col("_before") + F.col("_c")))
                    .select(*keys, "_bin", "_before").distinct())
 
     w = Window.partitionBy(*keys, "_bin").orderBy("_v")
-    ranked = (binned.join(wanted_bins, keys + ["_bin"], "inner")
+    ranked = (binned.join(F.broadcast(wanted_bins) if not keys else wanted_bins, keys + ["_bin"], "inner")
               .withColumn("_r", F.col("_before") + F.row_number().over(w) - 1)
               .select(*keys, "_r", "_v"))
-    picked = ranked.join(positions, keys + ["_r"], "left_semi")
+    picked = ranked.join(F.broadcast(positions) if not keys else positions, keys + ["_r"], "left_semi")
 
     lo = picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
     hi = picked.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
@@ -101,7 +114,7 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def average_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                         bins: int = DEFAULT_BINS) -> DataFrame:
+                         bins: int = DEFAULT_BINS, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """Append ``out``: the percentile rank of ``value`` within its group.
 
     The rank is the average 1-based ascending rank among tied values divided
@@ -118,7 +131,7 @@ def average_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: st
     bad = marked.where(~F.col("_ok")).drop("_ok").withColumn(out, F.lit(None).cast("double"))
 
     cuts = _cut_points(good.select(*keys, "_v"), keys, bins)
-    binned = _with_bin(good, cuts, keys)
+    binned = _with_bin(good, cuts, keys, split_rows)
     offsets = _bin_offsets(binned.select(*keys, "_bin"), keys).select(*keys, "_bin", "_before")
 
     w = Window.partitionBy(*keys, "_bin").orderBy("_v")
