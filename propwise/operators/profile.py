@@ -26,7 +26,7 @@ def profile_numeric(df: DataFrame, columns=PROFILE_COLUMNS, exact: bool = True,
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
     if exact:
-        q = grouped_quantiles(s, ["column"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, bins=256)
+        q = grouped_quantiles(s, ["column"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
         q = q.select("column", "q25", "q50", "q75")
     else:
         pa = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)

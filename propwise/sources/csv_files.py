@@ -30,7 +30,12 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# On read, a quoted empty field arrives as this marker and is turned back into
+# empty text, while an unquoted empty field is null.
+_EMPTY_MARK = "\u2400empty\u2400"
+
 READ_OPTIONS = {
+    "emptyValue": _EMPTY_MARK,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -44,14 +49,25 @@ READ_OPTIONS = {
 }
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
+
+
 def write_listings_csv(df: DataFrame, path: str) -> None:
     """CSV files with a header row and no index column."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
     """Read CSV files written by :func:`write_listings_csv` with a declared schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = _restore_empty(spark.read.options(**READ_OPTIONS).schema(text_schema).csv(path))
+    return raw.select(*[F.col(f.name) if isinstance(f.dataType, T.StringType)
+                        else F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name)
+                        for f in schema.fields])
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -71,7 +87,7 @@ def ingest_listings_csv(spark: SparkSession, path: str, schema: T.StructType = L
     names = [n.strip().lower() for n in raw_names]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "true").schema(text_schema).csv(path)
-    raw = conform_schema(raw)
+    raw = _restore_empty(conform_schema(raw))
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:
