@@ -7,31 +7,40 @@ from pyspark.sql import functions as F
 
 from propwise.functions import decimal_text, norm, temperature_bin, temperature_scale
 
-PAYLOAD_SCHEMA = ("main struct<temp: double, humidity: double>, "
-                  "weather array<struct<description: string>>, _corrupt_record string")
 NO_WEATHER = "Weather data not available"
 
 
+def _field(text: F.Column, name: str, dtype: str) -> F.Column:
+    """One typed field of a JSON object; a value of another JSON type gives null
+    without affecting other fields (quoted NaN or Infinity are not numbers)."""
+    opts = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, f"{name} {dtype}", opts)[name]
+
+
 def decode_weather(weather: DataFrame) -> DataFrame:
     """Decode every feed row; adds the reading and a ``problem`` (null when usable).
 
-    A payload is usable when it is a valid JSON object whose ``main`` is a
-    non-empty object. Problems are ``invalid_json`` and ``no_main``.
+    A payload is usable when it is valid JSON, an object, and its ``main`` is
+    a non-empty object. Problems are ``invalid_json``, ``not_an_object`` and
+    ``no_main``. Readings are decoded field by field, so a malformed value
+    only nulls that value.
     """
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    main_keys = F.expr("json_object_keys(get_json_object(payload, '$.main'))")
+    outer = F.from_json("payload", "main string, _corrupt_record string",
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    d = weather.withColumn("_j", outer).withColumn("_main", F.col("_j.main"))
+    main_keys = F.expr("json_object_keys(_main)")
     top_keys = F.expr("json_object_keys(payload)")
-    d = weather.withColumn("_j", parsed).withColumn("_mk", main_keys)
-    problem = (F.when(F.col("_j._corrupt_record").isNotNull() | top_keys.isNull(), F.lit("invalid_json"))
-                .when(F.col("_mk").isNull() | (F.size("_mk") == 0), F.lit("no_main")))
+    problem = (F.when(F.col("_j").isNull() | F.col("_j._corrupt_record").isNotNull(), F.lit("invalid_json"))
+                .when(top_keys.isNull(), F.lit("not_an_object"))
+                .when(main_keys.isNull() | (F.size(main_keys) == 0), F.lit("no_main")))
+    first = F.try_element_at(_field(F.col("payload"), "weather", "array<struct<description: string>>"), F.lit(1))
     return d.select(
         "obs_id",
         norm("city").alias("city"),
         "observed_at",
-        F.col("_j.main.temp").alias("temperature"),
-        F.col("_j.main.humidity").alias("humidity"),
-        F.try_element_at(F.col("_j.weather"), F.lit(1))["description"].alias("description"),
+        _field(F.col("_main"), "temp", "double").alias("temperature"),
+        _field(F.col("_main"), "humidity", "double").alias("humidity"),
+        first["description"].alias("description"),
         problem.alias("problem"),
     )
 
