@@ -1,0 +1,177 @@
+"""Find secrets in texts: known credential shapes, and strings too random to be text.
+
+Everything is built from column expressions.
+
+Known shapes are assignments to a credential name, access key ids and long
+hexadecimal strings. Beyond them, every long run of code characters is tested.
+Its encoding is inferred from its characters, and three tests ask whether
+ordinary text or structured data would produce it:
+
+* chi-squared: are its characters more evenly spread over the alphabet than
+  those of text of the same length?
+* runs: does it switch between the halves of its alphabet about half of the
+  time, not in less than 15% or more than 85% of all steps, as clustered or
+  alternating strings do?
+* serial correlation: does a character say little about the next, unlike in
+  counters and keyboard walks, with a correlation beyond 0.7?
+
+A string counts as random only as far as all three say so: its p-value is the
+greatest of theirs. False discoveries are controlled (Benjamini-Hochberg)
+within each range of lengths, so that the many short strings, for which little
+can be said, neither pass by their number nor hide long ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Kind: pattern, the group whose length counts, and its least length. Kinds in order of rank.
+SHAPES = {
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
+}
+RANDOM = "random"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Encoding: pattern, alphabet, and for ordinary text written in these characters the
+#: chance that two characters are equal and that three are.
+ENCODINGS = {
+    "hex": (r"[0-9a-fA-F]+", "0123456789abcdef", 0.26, 0.085),
+    "base32": (r"[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066, 0.0058),
+    "base36": (r"[a-z0-9]+", "0123456789abcdefghijklmnopqrstuvwxyz", 0.066, 0.0058),
+    "base64": (r".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=", 0.062, 0.0053),
+}
+FALSE_DISCOVERIES = 0.05
+#: Lengths at which a new range begins.
+LENGTHS = (20, 28, 40, 64, 128)
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: p-values are counted in steps of a tenth of a decade, down to 10**-30.
+_STEPS = 300
+
+
+def _spans(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
+    """Array of (start, rank, end, kind) of a pattern's matches, in code points, end exclusive."""
+    gaps, found, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    parts = F.arrays_zip(F.transform(gaps, F.char_length).alias("gap"), F.transform(found, F.char_length).alias("size"),
+                         F.transform(values, F.char_length).alias("value"))
+    rank = [*SHAPES, RANDOM].index(kind)
+    
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + part["gap"]
+        end = start + part["size"]
+        new = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")))
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(part["value"] >= least, F.concat(state["spans"], new)).otherwise(state["spans"]).alias("spans"))
+
+    none = F.array().cast(SPANS)
+    return F.when(text.rlike(pattern), F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])).otherwise(none)
+
+
+def _outside(spans: Column, others: Column) -> Column:
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+
+def _tail(z: Column) -> Column:
+    """Approximate chance that a standard normal value exceeds ``z``."""
+    return 1 / (1 + F.exp(F.least(F.lit(80.0), 1.5976 * z + 0.07056 * z * z * z)))
+
+
+def _p_value(string: Column, alphabet: str, pair: float, triple: float) -> Column:
+    n = F.char_length(string)
+    places = F.transform(F.sequence(F.lit(1), n), lambda i: F.position(F.substring(string, i, F.lit(1)), F.lit(alphabet)).cast("double"))
+    following = F.arrays_zip(F.slice(places, F.lit(1), n - 1).alias("a"), F.slice(places, F.lit(2), n - 1).alias("b"))
+
+    def total(array: Column, value) -> Column:
+        return F.aggregate(array, F.lit(0.0), lambda s, x: s + value(x))
+
+    equal = total(F.array_distinct(places), lambda c: F.pow(F.size(F.filter(places, lambda x: x == c)), F.lit(2.0)))
+    pairs = n * (n - 1).cast("double")
+    spread = 2 * pairs * (pair - pair**2) + 4 * pairs * (n - 2) * (triple - pair**2)
+    uneven = (n + pairs * pair - equal) / F.sqrt(spread)
+
+    half = len(alphabet) / 2
+    switches = total(following, lambda x: ((x["a"] > half) != (x["b"] > half)).cast("double")) / (n - 1)
+    runs = (0.35 - F.abs(switches - 0.5)) * F.sqrt((n - 1) / 0.1275)
+
+    mean = total(places, lambda x: x) / n
+    variance = total(places, lambda x: (x - mean) * (x - mean)) + 1e-9
+    r = F.abs(total(following, lambda x: (x["a"] - mean) * (x["b"] - mean)) / variance)
+    serial = (F.atanh(F.lit(0.7)) - F.atanh(F.least(r, F.lit(0.999)))) * F.sqrt(n - 4)
+    return F.greatest(*map(_tail, (uneven, runs, serial)))
+
+
+def randomness(value: Column) -> Column:
+    """p-value of the hypothesis that a code string is ordinary or structured text; small means random.
+
+    Null for strings without both letters and digits: those are words or numbers.
+    """
+    tested = F.lit(None).cast("double")
+    for name, (pattern, alphabet, pair, triple) in reversed(ENCODINGS.items()):
+        string = F.lower(value) if name == "hex" else value
+        tested = F.when(value.rlike(f"^{pattern}$"), _p_value(string, alphabet, pair, triple)).otherwise(tested)
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), tested)
+
+
+def _length_range(n: Column) -> Column:
+    return sum(((n >= k).cast("int") for k in LENGTHS), F.lit(0))
+
+
+def secret_candidates(documents: DataFrame) -> DataFrame:
+    """Add ``_known``, the spans of known shapes, and ``_tested``, other code strings with their range and p-value step.
+
+    A null text counts as empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+    known = F.array_sort(F.concat(*(_spans(text, pattern, kind, group, least) for kind, (pattern, group, least) in SHAPES.items())))
+    others = F.filter(_outside(_spans(text, CANDIDATE, RANDOM, 0, LENGTHS[0]), F.col("_known")), lambda s: s.isNotNull())
+
+    def tested(span: Column) -> Column:
+        n = span["end"] - span["start"]
+        p = randomness(F.substring(text, span["start"] + 1, n))
+        return F.struct(span.alias("span"), _length_range(n).alias("lengths"),
+                        F.least(F.lit(_STEPS), F.floor(-10 * F.log10(p))).cast("int").alias("step"))
+    return (documents.withColumn("_known", known)
+            .withColumn("_tested", F.filter(F.transform(others, tested), lambda t: t["step"].isNotNull())))
+
+
+def discovery_steps(candidates: DataFrame) -> dict[int, int]:
+    """Per range of lengths, the least p-value step that keeps false discoveries in bounds.
+
+    Counts per range and step, a table of bounded size, stand for all p-values.
+    """
+    counts = (candidates.filter(F.size("_tested") > 0).select(F.explode("_tested").alias("t"))
+              .groupBy("t.lengths", "t.step").count().collect())
+    least: dict[int, int] = {}
+    for lengths in {r["lengths"] for r in counts}:
+        own = {r["step"]: r["count"] for r in counts if r["lengths"] == lengths}
+        total, found = sum(own.values()), 0
+        for step in sorted(own, reverse=True):
+            found += own[step]
+            if total * 10 ** (-step / 10) <= FALSE_DISCOVERIES * found:
+                least[lengths] = step
+    return least
+
+
+def with_secrets(candidates: DataFrame, steps: dict[int, int]) -> DataFrame:
+    """Replace the candidates by ``secrets``, all spans by start, then kind, and ``known_secrets``, those of known shapes."""
+    def holds(t: Column) -> Column:
+        return sum((((t["lengths"] == k) & (t["step"] >= s)).cast("int") for k, s in steps.items()), F.lit(0)) > 0
+    found = F.transform(F.filter("_tested", holds), lambda t: t["span"])
+    return (candidates.withColumn("secrets", F.array_sort(F.concat("_known", found)))
+            .withColumnRenamed("_known", "known_secrets").drop("_tested"))
+
+
+def written_spans(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with each stretch that ``spans`` cover, overlaps merged, replaced by ``mark``."""
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))).otherwise(text)
