@@ -114,8 +114,7 @@ def _could_link(a: str, b: str, percent: int, matches: str):
 
 
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose sets are similar enough."""
-    pairs = settled(pairs)
+    """Those of the candidate ``pairs`` (a, b), a settled table, whose sets are similar enough."""
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_PARTS * 32768))
     parts = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).select(slot.alias("slot"))
              .groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
@@ -173,7 +172,8 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     hubs = shared.groupBy("gram").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("place"), "id", "n", "pos")).alias("h"))
     hubs = hubs.select("gram", "h.id", "h.n", "h.pos")
     stars = (shared.alias("a").join(hubs.alias("b"), "gram").filter("a.id <> b.id").filter(_could_link("a", "b", percent, "1"))
-             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+    stars = settled(stars)
     links = settled(_links(stars, documents, width, percent))
     joined = components(links)
 
@@ -189,8 +189,8 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
               .filter("a.c <> b.c and (b.c = b.main or a.id < b.id)").filter(beyond).filter(_could_link("a", "b", percent, level))
               .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
               .agg(F.count_distinct("gram").alias("found"), F.min(F.expr(level)).alias("needed"))
-              .filter("found >= needed").select("a", "b"))
-    links = links.union(_links(across, documents, width, percent)).union(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
+              .filter("found >= needed").join(stars, ["a", "b"], "left_anti").select("a", "b"))
+    links = links.union(_links(settled(across), documents, width, percent)).union(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     final = components(links)
     return (rows.join(final, rows["id"] == final["node"], "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
