@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.llm import jaccard_join, jobs, mixing, packing, secrets, toxicity
+from propwise.llm import credentials, jaccard_join, jobs, mixing, packing, toxicity
 from propwise.llm.shared import DOCUMENT_COLUMNS, open_to_workers, settled, table, word_count
 from propwise.sources.workspace import new_run_dir
 
@@ -42,10 +42,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    candidates = secrets.secret_candidates(docs.select(*DOCUMENT_COLUMNS))
-    found = secrets.with_secrets(candidates, secrets.discovery_steps(candidates))
+    candidates = credentials.secret_candidates(docs.select(*DOCUMENT_COLUMNS))
+    found = credentials.with_secrets(candidates, credentials.discovery_steps(candidates))
     any_found = F.size("secrets") > 0
-    return (found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
+    return (found.withColumn("text", credentials.redacted(F.col("text"), F.col("secrets")))
             .withColumn("n_chars", F.when(any_found, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*DOCUMENT_COLUMNS))
 

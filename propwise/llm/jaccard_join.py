@@ -27,7 +27,7 @@ from propwise.llm.hashed_words import hashed_words, mixed, shingles
 from propwise.llm.shared import settled, texts_of
 
 #: The most frequent n-grams, whose approximate counts every task knows: 16 bytes each.
-FREQUENT = 1 << 15
+FREQUENT = 1 << 18
 #: Longest prefix extension, reached when a document's prefix meets 1,000 others or more.
 MOST_MATCHES = 4
 #: Bits, in parts of 32,768, of the filter that tells tasks which documents to compare.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.llm import jaccard_join, mixing, packing, quality_rules, secrets, toxicity
+from propwise.llm import credentials, fingerprints, grades, jaccard_join, licences, mixing, packing, quality_rules, toxicity
 from propwise.llm.shared import settled, table, word_count
 
 VOCABULARY = "word_bpe_49k.json"
@@ -22,6 +22,12 @@ TOXIC_SCORE = 0.5
 TOXICITY_EXAMPLES = 3000
 TOXICITY_EXAMPLE_CHARS = 50_000
 
+#: Grades of a rated document: 0 unusable, 1 readable but toxic, 2 good.
+GRADES = 3
+#: Rated texts that train the grade model, and their greatest length.
+GRADE_EXAMPLES = 6000
+GRADE_EXAMPLE_CHARS = 20_000
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept from training: a fifth of all, by checksum of the id."""
@@ -65,13 +71,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of secrets in every document: known shapes, and strings too random to be text."""
-    candidates = settled(secrets.secret_candidates(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text"))
-    found = secrets.with_secrets(candidates, secrets.discovery_steps(candidates))
+    candidates = settled(credentials.secret_candidates(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text"))
+    found = credentials.with_secrets(candidates, credentials.discovery_steps(candidates))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("known_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, secrets.SHAPES), F.sha2(secrets.written_spans(F.col("known_secrets")), 256).alias("base_sha256"),
-                        secrets.written_spans(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, credentials.SHAPES), F.sha2(credentials.written_spans(F.col("known_secrets")), 256).alias("base_sha256"),
+                        credentials.written_spans(F.col("secrets")).alias("spans"))
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +89,50 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (quality_rules.adaptive_verdict(counted)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & F.col("within")).alias("kept"), *quality_rules.RATES))
+
+
+def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document that has any, and which licence comes first."""
+    documents = licences.with_notices(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    return documents.select("doc_id", F.size("notices").alias("n_notices"), F.array_join(F.array_distinct("notices.licence"), ",").alias("licences"),
+                            F.array_max("notices.likeness").alias("likeness"))
+
+
+def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quality grade of every document and whether it is more likely good than not usable.
+
+    Ratings come from the labels' two marks. The training texts are the lowest
+    hashes of doc_id among labelled documents that aren't held out.
+    """
+    documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+    chosen = (labels.filter("doc_id is not null and quality is not null and toxic is not null").filter(~held_out(F.col("doc_id")))
+              .groupBy("doc_id").agg(F.min(grade).alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(GRADE_EXAMPLES))
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .filter(F.char_length("text") <= GRADE_EXAMPLE_CHARS).select("doc_id", "text", "grade").collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    model = grades.fit_grades([r["text"].encode() for r in rows], [r["grade"] for r in rows], GRADES)
+    chances = grades.grade_chances(F.col("text"), model, GRADES) if model else F.array(*[F.lit(1.0)] * (GRADES - 1))
+    return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), chances.alias("c"))
+            .select("doc_id", "held_out", F.aggregate("c", F.lit(0.0), lambda s, x: s + x).alias("expected_grade"),
+                    F.element_at("c", 1).alias("usable"), F.element_at("c", GRADES - 1).alias("good"), (F.element_at("c", 1) >= 0.5).alias("kept")))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they, and the next document's, are.
+
+    The edit replaces the last quarter of a text by the start of the next document.
+    """
+    documents = fingerprints.with_next(table(spark, tables_dir, "documents"))
+    cut = F.floor(F.char_length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - cut), F.substring("next", F.lit(1), cut))
+    digests = {f"d_{c}": fingerprints.paragraph_digests(F.col(c)) for c in ("text", "edited", "next")}
+    rows = settled(documents.withColumn("edited", edited).withColumns(digests)
+                   .select("doc_id", F.monotonically_increasing_id().alias("row"), F.char_length("text").cast("long").alias("n_chars"),
+                           F.sha2("edited", 256).alias("edited_sha256"), *digests))
+    versions = rows.select("row", F.col("d_text").alias("a"), F.explode(F.array(
+        F.struct(F.lit("edited").alias("other"), F.col("d_edited").alias("b")), F.struct(F.lit("next").alias("other"), F.col("d_next").alias("b")))).alias("v"))
+    near = (fingerprints.likeness(versions.select("row", "a", "v.*")).groupBy("row")
+            .agg(*(F.max(F.when(F.col("other") == o, F.col("near"))).alias(f"near_{o}") for o in ("edited", "next"))))
+    written = [fingerprints.written_sketch(fingerprints.sketch(F.col(c))).alias(name) for c, name in (("d_text", "fingerprint"), ("d_edited", "edited_fingerprint"))]
+    return rows.select("row", "doc_id", "n_chars", "edited_sha256", *written).join(near, "row").drop("row")
