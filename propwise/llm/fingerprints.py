@@ -20,8 +20,8 @@ from propwise.llm.shared import settled
 CELLS = 24
 GROWTH = 4
 ROUNDS = 40
-#: A paragraph ends at a line break, or at a sentence that ends in one of these letters, which also divides texts of a single line.
-PARAGRAPH_END = r"\n+|(?<=[dst][.!?])\x20"
+#: A paragraph ends at a line break or a sentence's end, which also divides texts of a single line.
+PARAGRAPH_END = r"\n+|(?<=[.!?])\x20"
 _CELL = "struct<cell:int,count:int,digest:bigint,check:bigint>"
 
 
