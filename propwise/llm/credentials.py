@@ -23,6 +23,8 @@ can be said, neither pass by their number nor hide long ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,28 +78,34 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(80.0), 1.5976 * z + 0.07056 * z * z * z)))
 
 
-def _p_value(string: Column, alphabet: str, pair: float, triple: float) -> Column:
-    n = F.char_length(string)
-    places = F.transform(F.sequence(F.lit(1), n), lambda i: F.position(F.substring(string, i, F.lit(1)), F.lit(alphabet)).cast("double"))
-    following = F.arrays_zip(F.slice(places, F.lit(1), n - 1).alias("a"), F.slice(places, F.lit(2), n - 1).alias("b"))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    def total(array: Column, value) -> Column:
-        return F.aggregate(array, F.lit(0.0), lambda s, x: s + value(x))
 
-    equal = total(F.array_distinct(places), lambda c: F.pow(F.size(F.filter(places, lambda x: x == c)), F.lit(2.0)))
-    pairs = n * (n - 1).cast("double")
-    spread = 2 * pairs * (pair - pair**2) + 4 * pairs * (n - 2) * (triple - pair**2)
-    uneven = (n + pairs * pair - equal) / F.sqrt(spread)
+def _total(array: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(array, F.lit(0.0), lambda s, x: s + value(x))
 
-    half = len(alphabet) / 2
-    switches = total(following, lambda x: ((x["a"] > half) != (x["b"] > half)).cast("double")) / (n - 1)
-    runs = (0.35 - F.abs(switches - 0.5)) * F.sqrt((n - 1) / 0.1275)
 
-    mean = total(places, lambda x: x) / n
-    variance = total(places, lambda x: (x - mean) * (x - mean)) + 1e-9
-    r = F.abs(total(following, lambda x: (x["a"] - mean) * (x["b"] - mean)) / variance)
-    serial = (F.atanh(F.lit(0.7)) - F.atanh(F.least(r, F.lit(0.999)))) * F.sqrt(n - 4)
-    return F.greatest(*map(_tail, (uneven, runs, serial)))
+def _p_value(code: Column) -> Column:
+    """Greatest p-value of the three tests for a struct of places in an alphabet, its size, and the chances for ordinary text."""
+    places, size = code["places"], code["size"]
+    n = F.size(places)
+    pairs = n * (n - 1).cast("double")
+    equal = _total(F.array_distinct(places), lambda c: F.pow(F.size(F.filter(places, lambda x: x == c)), F.lit(2.0)))
+    two, three = code["pair"], code["triple"]
+    spread = 2 * pairs * (two - two * two) + 4 * pairs * (n - 2) * (three - two * two)
+    uneven = (n + pairs * two - equal) / F.sqrt(spread)
+
+    def steps(following: Column) -> Column:
+        half, mean = size / 2, code["mean"]
+        switches = _total(following, lambda x: ((x["a"] > half) != (x["b"] > half)).cast("double")) / (n - 1)
+        variance = _total(places, lambda x: (x - mean) * (x - mean)) + 1e-9
+        r = F.abs(_total(following, lambda x: (x["a"] - mean) * (x["b"] - mean)) / variance)
+        runs = (0.35 - F.abs(switches - 0.5)) * F.sqrt((n - 1) / 0.1275)
+        serial = (F.atanh(F.lit(0.7)) - F.atanh(F.least(r, F.lit(0.999)))) * F.sqrt(n - 4)
+        return _tail(F.least(uneven, runs, serial))
+    return _named(F.arrays_zip(F.slice(places, F.lit(1), n - 1).alias("a"), F.slice(places, F.lit(2), n - 1).alias("b")), steps)
 
 
 def randomness(value: Column) -> Column:
@@ -105,11 +113,17 @@ def randomness(value: Column) -> Column:
 
     Null for strings without both letters and digits: those are words or numbers.
     """
-    tested = F.lit(None).cast("double")
-    for name, (pattern, alphabet, pair, triple) in reversed(ENCODINGS.items()):
-        string = F.lower(value) if name == "hex" else value
-        tested = F.when(value.rlike(f"^{pattern}$"), _p_value(string, alphabet, pair, triple)).otherwise(tested)
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), tested)
+    encoding = None
+    for pattern, alphabet, pair, triple in reversed(ENCODINGS.values()):
+        this = F.struct(F.lit(alphabet).alias("alphabet"), F.lit(pair).alias("pair"), F.lit(triple).alias("triple"))
+        encoding = this if encoding is None else F.when(value.rlike(f"^(?:{pattern})$"), this).otherwise(encoding)
+
+    def placed(e: Column) -> Column:
+        string = F.when(F.char_length(e["alphabet"]) == 16, F.lower(value)).otherwise(value)
+        places = F.transform(F.sequence(F.lit(1), F.char_length(value)), lambda i: F.position(F.substring(string, i, F.lit(1)), e["alphabet"]).cast("double"))
+        return _named(places, lambda p: F.struct(p.alias("places"), F.char_length(e["alphabet"]).alias("size"), e["pair"].alias("pair"),
+                                                 e["triple"].alias("triple"), (_total(p, lambda x: x) / F.size(p)).alias("mean")))
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), _named(encoding, lambda e: _named(placed(e), _p_value)))
 
 
 def _length_range(n: Column) -> Column:
@@ -127,7 +141,7 @@ def secret_candidates(documents: DataFrame) -> DataFrame:
 
     def tested(span: Column) -> Column:
         n = span["end"] - span["start"]
-        p = randomness(F.substring(text, span["start"] + 1, n))
+        p = _named(F.substring(text, span["start"] + 1, n), randomness)
         return F.struct(span.alias("span"), _length_range(n).alias("lengths"),
                         F.least(F.lit(_STEPS), F.floor(-10 * F.log10(p))).cast("int").alias("step"))
     return (documents.withColumn("_known", known)

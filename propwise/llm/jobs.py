@@ -25,7 +25,7 @@ TOXICITY_EXAMPLE_CHARS = 50_000
 #: Grades of a rated document: 0 unusable, 1 readable but toxic, 2 good.
 GRADES = 3
 #: Rated texts that train the grade model, and their greatest length.
-GRADE_EXAMPLES = 6000
+GRADE_EXAMPLES = 2500
 GRADE_EXAMPLE_CHARS = 20_000
 
 
