@@ -6,7 +6,8 @@ by exclusive or. Subtracting one version's cells from the other's cancels what
 they share. A cell left with a single digest gives it away; taking that digest
 out of its other cells frees the next, until all differences are known. When
 there are too many for the cells, both versions are sketched again with four
-times as many. Everything is built from column expressions.
+times as many. Only filled cells are kept, so wide tables cost little, and most
+differences come out at once. Everything is built from column expressions.
 """
 
 from __future__ import annotations
@@ -20,24 +21,29 @@ from propwise.llm.shared import settled
 CELLS = 24
 GROWTH = 4
 ROUNDS = 40
-#: A paragraph ends at a line break or a sentence's end, which also divides texts of a single line.
-PARAGRAPH_END = r"\n+|(?<=[.!?])\x20"
+#: A paragraph ends at a line break, or at a sentence that ends in one of these letters, which also divides texts of a single line.
+PARAGRAPH_END = r"\n+|(?<=[dst][.!?])\x20"
+#: Texts of fewer characters have few such places and are divided at every sentence.
+SHORT = 1200
+SENTENCE_END = r"\n+|(?<=[.!?])\x20"
 _CELL = "struct<cell:int,count:int,digest:bigint,check:bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; none for null or empty texts."""
-    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    text = F.coalesce(text, F.lit(""))
+    paragraphs = F.when(F.char_length(text) < SHORT, F.split(text, SENTENCE_END)).otherwise(F.split(text, PARAGRAPH_END))
+    paragraphs = F.filter(paragraphs, lambda p: p != "")
     return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
-def _entries(digests: Column, cells: int, sign: Column | None = None) -> Column:
+def _entries(digests: Column, cells: Column, sign: Column | None = None) -> Column:
     """The three cells of each digest; ``digests`` may hold structs of digest and count, whose counts are then taken off."""
-    third = cells // 3
+    third = F.floor(cells / 3)
 
     def of(d: Column) -> Column:
         digest, count = (d, F.lit(1)) if sign is None else (d["digest"], -d["count"])
-        return F.array(*(F.struct((F.pmod(F.xxhash64(digest, F.lit(j)), F.lit(third)) + j * third).cast("int").alias("cell"), count.alias("count"),
+        return F.array(*(F.struct((F.pmod(F.xxhash64(digest, F.lit(j)), third) + j * third).cast("int").alias("cell"), count.alias("count"),
                                   digest.alias("digest"), F.xxhash64(digest, F.lit(-1)).alias("check")) for j in range(3)))
     return F.flatten(F.transform(digests, of))
 
@@ -51,30 +57,27 @@ def _merged(entries: Column) -> Column:
         both = F.struct(e["cell"].alias("cell"), (now["count"] + e["count"]).alias("count"), now["digest"].bitwiseXOR(e["digest"]).alias("digest"),
                         now["check"].bitwiseXOR(e["check"]).alias("check"))
         return F.when(now["cell"] == e["cell"], F.struct(state["done"].alias("done"), both.alias("now"))).otherwise(
-            F.struct(_with(state["done"], now).alias("done"), e.alias("now")))
+            F.struct(F.concat(state["done"], F.array(now)).alias("done"), e.alias("now")))
 
     start = F.struct(none.alias("done"), F.lit(None).cast(_CELL).alias("now"))
-    return F.aggregate(F.array_sort(entries), start, step, lambda s: _with(s["done"], s["now"]))
+    cells = F.aggregate(F.sort_array(entries), start, step, lambda s: F.concat(s["done"], F.array(s["now"])))
+    return F.filter(cells, lambda c: (c["count"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
 
 
-def _with(done: Column, cell: Column) -> Column:
-    filled = (cell["count"] != 0) | (cell["digest"] != 0) | (cell["check"] != 0)
-    return F.when(filled, F.concat(done, F.array(cell))).otherwise(done)
-
-
-def sketch(digests: Column, cells: int = CELLS) -> Column:
+def sketch(digests: Column, cells: Column) -> Column:
     """The filled cells of a table of ``cells`` cells."""
     return _merged(_entries(digests, cells))
 
 
-def difference(a: Column, b: Column, cells: int = CELLS) -> Column:
+def difference(a: Column, b: Column, cells: Column) -> Column:
     """Struct ``found``, the digests in only one of two sketches with count 1 (first) or -1 (second), and ``whole``, whether that is all."""
     negative = F.transform(b, lambda c: F.struct(c["cell"].alias("cell"), (-c["count"]).alias("count"), c["digest"].alias("digest"), c["check"].alias("check")))
     start = F.struct(_merged(F.concat(a, negative)).alias("left"), F.array().cast("array<struct<digest:bigint,count:int>>").alias("found"))
 
     def peel(state: Column, _: Column) -> Column:
         single = F.filter(state["left"], lambda c: (F.abs(c["count"]) == 1) & (F.xxhash64(c["digest"], F.lit(-1)) == c["check"]))
-        bare = F.array_distinct(F.transform(single, lambda c: F.struct(c["digest"].alias("digest"), c["count"].alias("count"))))
+        bare = F.concat(*(F.transform(F.array_distinct(F.transform(F.filter(single, lambda c: c["count"] == sign), lambda c: c["digest"])),
+                                      lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("count"))) for sign in (1, -1)))
         # Held in a one-element array so that it is worked out once.
         return F.element_at(F.transform(F.array(bare), lambda new: F.when(F.size(new) == 0, state).otherwise(F.struct(
             _merged(F.concat(state["left"], _entries(new, cells, F.lit(-1)))).alias("left"), F.concat(state["found"], new).alias("found")))), 1)
@@ -90,20 +93,20 @@ def written_sketch(cells: Column) -> Column:
 def likeness(pairs: DataFrame) -> DataFrame:
     """Add ``near`` to rows with the paragraph digests ``a`` and ``b``: shared paragraphs among all of both, from their sketches.
 
-    Two texts without paragraphs are alike (1). Pairs that differ in more than
-    their sketches can tell are sketched again, larger, until all are known.
+    Sketches start with three cells for each paragraph, or ``CELLS`` at least.
+    Pairs whose differences don't all come out are sketched again, larger, until
+    they do. Two texts without paragraphs are alike (1).
     """
-    done, cells, rest = None, CELLS, pairs
+    done, rest = None, pairs.withColumn("_cells", F.greatest(F.lit(CELLS), 3 * (F.size("a") + F.size("b"))))
     while True:
-        tried = settled(rest.withColumn("_d", difference(sketch(F.col("a"), cells), sketch(F.col("b"), cells), cells)))
+        tried = settled(rest.withColumn("_d", difference(sketch(F.col("a"), F.col("_cells")), sketch(F.col("b"), F.col("_cells")), F.col("_cells"))))
         changed = F.size("_d.found")
         both = (F.size("a") + F.size("b") - changed) / 2
-        known = tried.filter("_d.whole").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d")
+        known = tried.filter("_d.whole").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d", "_cells")
         done = known if done is None else done.union(known)
-        rest = tried.filter("not _d.whole").drop("_d")
+        rest = tried.filter("not _d.whole").drop("_d").withColumn("_cells", GROWTH * F.col("_cells"))
         if rest.isEmpty():
             return done
-        cells *= GROWTH
 
 
 def with_next(documents: DataFrame) -> DataFrame:

@@ -134,5 +134,5 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("edited").alias("other"), F.col("d_edited").alias("b")), F.struct(F.lit("next").alias("other"), F.col("d_next").alias("b")))).alias("v"))
     near = (fingerprints.likeness(versions.select("row", "a", "v.*")).groupBy("row")
             .agg(*(F.max(F.when(F.col("other") == o, F.col("near"))).alias(f"near_{o}") for o in ("edited", "next"))))
-    written = [fingerprints.written_sketch(fingerprints.sketch(F.col(c))).alias(name) for c, name in (("d_text", "fingerprint"), ("d_edited", "edited_fingerprint"))]
+    written = [fingerprints.written_sketch(fingerprints.sketch(F.col(c), F.lit(fingerprints.CELLS))).alias(name) for c, name in (("d_text", "fingerprint"), ("d_edited", "edited_fingerprint"))]
     return rows.select("row", "doc_id", "n_chars", "edited_sha256", *written).join(near, "row").drop("row")
