@@ -79,8 +79,8 @@ def difference(a: Column, b: Column, cells: Column) -> Column:
         bare = F.concat(*(F.transform(F.array_distinct(F.transform(F.filter(single, lambda c: c["count"] == sign), lambda c: c["digest"])),
                                       lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("count"))) for sign in (1, -1)))
         # Held in a one-element array so that it is worked out once.
-        return F.element_at(F.transform(F.array(bare), lambda new: F.when(F.size(new) == 0, state).otherwise(F.struct(
-            _merged(F.concat(state["left"], _entries(new, cells, F.lit(-1)))).alias("left"), F.concat(state["found"], new).alias("found")))), 1)
+        return F.when(F.size(state["left"]) == 0, state).otherwise(F.element_at(F.transform(F.array(bare), lambda new: F.when(F.size(new) == 0, state).otherwise(F.struct(
+            _merged(F.concat(state["left"], _entries(new, cells, F.lit(-1)))).alias("left"), F.concat(state["found"], new).alias("found")))), 1))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel,
                        lambda s: F.struct(s["found"].alias("found"), (F.size(s["left"]) == 0).alias("whole")))
 
