@@ -33,10 +33,11 @@ def listing_date(c: Column, as_of: _dt.date = AS_OF) -> Column:
 
     Text containing ``mo ago`` whose part before the first ``mo`` is an
     integer N (surrounding spaces allowed) is ``as_of`` minus N months, clamped
-    to the month end; anything else goes through :func:`absolute_date`.
+    to the month end; anything else goes through :func:`absolute_date`. An N
+    that reaches back before the year 1 gives null.
     """
     before = F.substring_index(c, "mo", 1)
     is_relative = c.contains("mo ago") & before.rlike(r"^\s*[0-9]+\s*$")
-    months = F.trim(before).cast("int")
-    rel = F.add_months(F.lit(as_of), -months)
+    months = F.trim(before).try_cast("int")
+    rel = F.when(months <= 12 * (as_of.year - 1), F.add_months(F.lit(as_of), -months))
     return F.when(is_relative, rel).otherwise(absolute_date(c))

@@ -20,34 +20,26 @@ def classify_questions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", F.coalesce(intent, F.lit("other")).alias("intent"))
 
 
-# Up to this many known cities the list is broadcast for the substring match.
-MAX_BROADCAST_CITIES = 10_000
-
-
-def match_city_mentions(questions: DataFrame, serving: DataFrame,
-                        max_broadcast: int = MAX_BROADCAST_CITIES) -> DataFrame:
+def match_city_mentions(questions: DataFrame, serving: DataFrame) -> DataFrame:
     """The known city each question mentions; the one listed first wins.
 
-    Known cities are one row per city with its first listing id. Their number
-    is counted first: up to ``max_broadcast`` the list is broadcast and
-    matched with ``contains``; beyond that every question is cut into its
-    substrings of the lengths city names have, and those are equi-joined to
-    the names, so neither side has to fit in memory.
+    Known cities are one row per city with its first listing id. Every question
+    is cut into its substrings of the lengths city names have, and those are
+    equi-joined to the names, so neither side has to fit in memory. A blank
+    city name is part of every text.
     """
     cities = (serving.where(F.col("city").isNotNull()).groupBy("city")
               .agg(F.min("listing_id").alias("_first")))
     cities = cities.select(F.col("city").alias("_city"), F.lower("city").alias("_lc"), "_first")
+    lengths = cities.agg(F.collect_set(F.length("_lc")).alias("_lengths"))
     q = questions.select("question_id", F.lower(F.col("text")).alias("_t"))
-    if cities.count() <= max_broadcast:
-        hits = q.join(F.broadcast(cities), F.col("_t").contains(F.col("_lc")), "left")
-    else:
-        lengths = cities.select(F.length("_lc").alias("_len")).where(F.col("_len") > 0).distinct()
-        subs = (q.where(F.col("_t").isNotNull()).join(F.broadcast(lengths), F.length("_t") >= F.col("_len"))
-                .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_t") - F.col("_len") + 1)))
-                .select("question_id", F.expr("substring(_t, _pos, _len)").alias("_lc")).distinct())
-        found = subs.join(cities, "_lc", "inner").select("question_id", "_city", "_first")
-        hits = q.select("question_id").join(found, "question_id", "left")
-    return (hits.groupBy("question_id")
+    # One row: the distinct lengths of names.
+    subs = (q.where(F.col("_t").isNotNull()).join(F.broadcast(lengths)).withColumn("_len", F.explode("_lengths"))
+            .where(F.length("_t") >= F.col("_len"))
+            .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_t") - F.col("_len") + 1)))
+            .select("question_id", F.expr("substring(_t, _pos, _len)").alias("_lc")).distinct())
+    found = subs.join(cities, "_lc", "inner").select("question_id", "_city", "_first")
+    return (q.select("question_id").join(found, "question_id", "left").groupBy("question_id")
             .agg(F.min_by(F.col("_city"), F.col("_first")).alias("city")))
 
 

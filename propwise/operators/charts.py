@@ -17,13 +17,14 @@ def histograms(series: DataFrame) -> DataFrame:
     """Equal-width histogram per series of (series, v) rows.
 
     k = ceil(log2 n) + 1 bins from min to max; the maximum falls in bin k; a
-    constant series has one bin. Empty bins are listed with n = 0.
+    constant series has one bin. Empty bins are listed with n = 0. The binary
+    length of n - 1 gives ceil(log2 n) without rounding errors.
     """
     v = series.where(F.col("v").isNotNull())
     st = v.groupBy("series").agg(F.count(F.lit(1)).alias("_n"), F.min("v").alias("_lo"),
                                  F.max("v").alias("_hi"))
     st = st.withColumn("_k", F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
-                       .otherwise(F.ceil(F.log2(F.col("_n"))).cast("int") + 1))
+                       .otherwise(F.length(F.bin(F.col("_n") - 1)) + 1))
     st = st.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_k"))
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.col("_k"), F.floor((F.col("v") - F.col("_lo")) / F.col("_w")).cast("int") + 1))

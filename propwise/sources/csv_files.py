@@ -8,7 +8,7 @@ microsecond.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,12 @@ def _restore_empty(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
+def _typed(f: T.StructField) -> Column:
+    """A text field as its type, null where it doesn't parse; a number may not end in a type letter (``12d``)."""
+    c = F.col(f"`{f.name}`")
+    return F.when(~c.rlike(r"[0-9.]\s*[dDfF]\s*$"), c.try_cast(f.dataType)).alias(f.name)
+
+
 def write_listings_csv(df: DataFrame, path: str) -> None:
     """CSV files with a header row and no index column."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -66,7 +72,7 @@ def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LIS
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = _restore_empty(spark.read.options(**READ_OPTIONS).schema(text_schema).csv(path))
     return raw.select(*[F.col(f.name) if isinstance(f.dataType, T.StringType)
-                        else F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name)
+                        else _typed(f)
                         for f in schema.fields])
 
 
@@ -95,7 +101,7 @@ def ingest_listings_csv(spark: SparkSession, path: str, schema: T.StructType = L
             if isinstance(f.dataType, T.StringType):
                 cols.append(c.alias(f.name))
             else:
-                cols.append(F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name))
+                cols.append(_typed(f))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)

@@ -50,7 +50,7 @@ def test_crime_score_clamp_and_window(spark):
     assert got[None] == (27, 50)
 
 
-def test_city_mentions_same_with_and_without_broadcast(spark):
+def test_city_mentions_take_the_first_listed_city(spark):
     from propwise.operators.advisor import classify_questions, match_city_mentions
     serving = spark.createDataFrame(
         [(1, "Pur"), (2, "Varunapur"), (3, "Sarovar City"), (4, None), (5, "Pur")],
@@ -60,7 +60,6 @@ def test_city_mentions_same_with_and_without_broadcast(spark):
         [(1, "max price in VARUNAPUR"), (2, "sarovar city or varunapur?"), (3, None), (4, "   "),
          (5, "price in atlantis"), (6, "minutes to pur")], "question_id long, text string")
     a = {r.question_id: r.city for r in match_city_mentions(qs, serving).collect()}
-    b = {r.question_id: r.city for r in match_city_mentions(qs, serving, max_broadcast=0).collect()}
-    assert a == b == {1: "Pur", 2: "Pur", 3: None, 4: None, 5: None, 6: "Pur"}
+    assert a == {1: "Pur", 2: "Pur", 3: None, 4: None, 5: None, 6: "Pur"}
     intents = {r.question_id: r.intent for r in classify_questions(qs).collect()}
     assert intents == {1: "max", 2: "other", 3: "other", 4: "other", 5: "summary", 6: "other"}
