@@ -5,11 +5,12 @@ similarity of at least ``percent`` / 100. All n-grams have one global order,
 frequent ones last. Linked sets must share n-grams among their first ones: one
 among the shortest possible prefixes, or k among prefixes that are k - 1 longer.
 Documents whose prefixes hold frequent n-grams, and so would meet many
-candidates, get longer prefixes and need as many more matches.
+candidates, get longer prefixes and need as many more matches. So do long
+documents, whose many prefix n-grams meet unrelated documents by chance.
 
 Large groups of near copies are never compared pair by pair. First each
-n-gram's documents are compared with one of them; the links found there join
-most of a group. Only pairs of documents that are then still in different
+n-gram's documents are compared with one of them, if they meet it through enough
+n-grams; the links found there join most of a group. Only pairs of documents that are then still in different
 components are compared in full, so no link between components is lost.
 """
 
@@ -28,8 +29,10 @@ from propwise.llm.shared import settled, texts_of
 
 #: The most frequent n-grams, whose approximate counts every task knows: 16 bytes each.
 FREQUENT = 1 << 18
-#: Longest prefix extension, reached when a document's prefix meets 1,000 others or more.
+#: Most matches asked for frequent n-grams, reached when a document's prefix meets 1,000 others or more.
 MOST_MATCHES = 4
+#: Prefix n-grams for which one more match is asked, since long prefixes also meet others by chance.
+PER_MATCH = 50
 #: Bits, in parts of 32,768, of the filter that tells tasks which documents to compare.
 FILTER_PARTS = 256
 #: Documents whose n-grams are made at once.
@@ -95,7 +98,7 @@ def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarr
                 order = np.concatenate([np.flatnonzero(~common), often])
                 shortest = n - -(-percent * n // 100) + 1
                 cost = int(counts[at[order[:shortest][common[order[:shortest]]]]].sum())
-                matches = min(MOST_MATCHES, len(str(cost)), n)
+                matches = min(max(min(MOST_MATCHES, len(str(cost))), 1 + shortest // PER_MATCH), n)
                 order = order[:shortest + matches - 1]
                 k = len(order)
                 parts.append((grams[order].view(np.int64), np.full(k, doc_id), np.full(k, n), np.full(k, matches), np.arange(k), common[order]))
@@ -171,9 +174,11 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
 
     hubs = shared.groupBy("gram").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("place"), "id", "n", "pos")).alias("h"))
     hubs = hubs.select("gram", "h.id", "h.n", "h.pos")
-    stars = (shared.alias("a").join(hubs.alias("b"), "gram").filter("a.id <> b.id").filter(_could_link("a", "b", percent, "1"))
-             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
-    stars = settled(stars)
+    # A pair may meet through fewer n-grams here than it shares, so half of the matches will do.
+    stars = settled(shared.alias("a").join(hubs.alias("b"), "gram").filter("a.id <> b.id").filter(_could_link("a", "b", percent, "a.matches"))
+                    .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+                    .agg(F.count_distinct("gram").alias("found"), F.min("a.matches").alias("needed"))
+                    .filter("2 * found >= needed").select("a", "b"))
     links = settled(_links(stars, documents, width, percent))
     joined = components(links)
 
