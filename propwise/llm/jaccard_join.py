@@ -10,8 +10,10 @@ documents, whose many prefix n-grams meet unrelated documents by chance.
 
 Large groups of near copies are never compared pair by pair. First each
 n-gram's documents are compared with one of them, if they meet it through enough
-n-grams; the links found there join most of a group. Only pairs of documents that are then still in different
-components are compared in full, so no link between components is lost.
+n-grams; the links found there join most of a group. Only pairs of documents
+that are then still in different components are compared in full, so no link
+between components is lost. A few bits per document rule out most pairs that
+differ too much.
 """
 
 from __future__ import annotations
@@ -53,6 +55,15 @@ def _set_key(grams: np.ndarray) -> bytes:
     return (grams.sum(dtype=np.uint64).tobytes() + mixed(grams).sum(dtype=np.uint64).tobytes()) if len(grams) else b""
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """256 bits, as four integers: whether an odd number of n-grams falls on each.
+
+    Two sets' bits differ in at most as many places as the sets have n-grams of their own.
+    """
+    odd = np.bincount((grams >> np.uint64(32) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _first_copies(batch: pa.RecordBatch, width: int, seen: set[bytes]) -> Iterator[tuple[int, np.ndarray, bytes, bool]]:
     """(doc_id, set, key, whether the task sees the set for the first time)."""
     for doc_id, grams in zip(batch.column(0).to_pylist(), _sets(texts_of(batch.column(1)), width), strict=True):
@@ -62,23 +73,25 @@ def _first_copies(batch: pa.RecordBatch, width: int, seen: set[bytes]) -> Iterat
 
 
 def _survey(documents: DataFrame, width: int) -> DataFrame:
-    """One row per document (its set's size and key), and one per n-gram repeated within a batch (its count)."""
+    """One row per document (its set's size, key and parities), and one per n-gram repeated within a batch (its count)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
-            ids, sizes, keys, new = [], [], [], [np.zeros(0, np.uint64)]
+            ids, sizes, keys, parities, new = [], [], [], [], [np.zeros(0, np.uint64)]
             for doc_id, grams, key, first in _first_copies(batch, width, seen):
                 ids.append(doc_id)
                 sizes.append(len(grams))
                 keys.append(key)
+                parities.append(_parities(grams))
                 if first:
                     new.append(grams)
             grams, counts = np.unique(np.concatenate(new), return_counts=True)
             grams, counts = grams[counts > 1], counts[counts > 1]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*ids, *grams.view(np.int64).tolist()], pa.int64()), pa.array([*sizes, *counts.tolist()], pa.int64()),
-                 pa.array([*keys, *[None] * len(grams)], pa.binary())], names=["id", "n", "key"])
-    return documents.mapInArrow(run, "id long, n long, key binary")
+                 pa.array([*keys, *[None] * len(grams)], pa.binary()), pa.array([*parities, *[None] * len(grams)], pa.list_(pa.int64()))],
+                names=["id", "n", "key", "parities"])
+    return documents.mapInArrow(run, "id long, n long, key binary, parities array<long>")
 
 
 def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -116,6 +129,12 @@ def _could_link(a: str, b: str, percent: int, matches: str):
                   f">= ceil({percent} * ({a}.n + {b}.n) / {100 + percent}.0D - 1e-9)")
 
 
+def _few_differences(a: str, b: str, percent: int):
+    """Whether the parities of two sets allow them to be similar enough."""
+    different = " + ".join(f"bit_count({a}.parities[{i}] ^ {b}.parities[{i}])" for i in range(4))
+    return F.expr(f"{different} <= {100 - percent} * ({a}.n + {b}.n) / {100 + percent}.0D + 1e-9")
+
+
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b), a settled table, whose sets are similar enough."""
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_PARTS * 32768))
@@ -187,11 +206,13 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     # The largest component of an n-gram's documents is compared with the others, never with itself.
     sizes = labelled.groupBy("gram", "c").count()
     main = sizes.groupBy("gram").agg(F.max(F.struct("count", "c")).alias("m"), F.count("*").alias("k")).filter("k > 1").select("gram", "m.c")
-    mixed_grams = labelled.join(main.withColumnRenamed("c", "main"), "gram")
+    parities = rows.filter("n > 0").select("id", "parities").distinct()
+    mixed_grams = labelled.join(main.withColumnRenamed("c", "main"), "gram").join(parities, "id")
     level = "least(a.matches, b.matches)"
     beyond = " and ".join(f"{s}.pos < {s}.n - ceil({percent} * {s}.n / 100.0D - 1e-9) + {level}" for s in "ab")
     across = (mixed_grams.filter("c <> main").alias("a").join(mixed_grams.alias("b"), "gram")
               .filter("a.c <> b.c and (b.c = b.main or a.id < b.id)").filter(beyond).filter(_could_link("a", "b", percent, level))
+              .filter(_few_differences("a", "b", percent))
               .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
               .agg(F.count_distinct("gram").alias("found"), F.min(F.expr(level)).alias("needed"))
               .filter("found >= needed").join(stars, ["a", "b"], "left_anti").select("a", "b"))
