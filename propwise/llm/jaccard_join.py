@@ -55,6 +55,13 @@ def _set_key(grams: np.ndarray) -> bytes:
     return (grams.sum(dtype=np.uint64).tobytes() + mixed(grams).sum(dtype=np.uint64).tobytes()) if len(grams) else b""
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, since each document becomes many rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _SLICE):
+            yield batch.slice(at, _SLICE)
+
+
 def _parities(grams: np.ndarray) -> np.ndarray:
     """256 bits, as four integers: whether an odd number of n-grams falls on each.
 
@@ -98,7 +105,7 @@ def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarr
     """Prefix n-grams: ``gram``, its document's ``id``, size ``n`` and ``matches`` needed, its position ``pos``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in _sliced(batches):
             parts = []
             for doc_id, grams, _, first in _first_copies(batch, width, seen):
                 n = len(grams)
@@ -147,7 +154,7 @@ def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(bits, np.uint8).reshape(-1, 4096)
-        for batch in batches:
+        for batch in _sliced(batches):
             part, position = (batch.column(k).to_numpy(zero_copy_only=False) for k in (2, 3))
             hit = known[part, position // 8] >> (position % 8).astype(np.uint8) & 1
             batch = batch.filter(pa.array(hit.astype(bool)))
