@@ -8,6 +8,9 @@ microsecond.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,32 +79,34 @@ def read_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LIS
                         for f in schema.fields])
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
-    return first.columns
+def _headers(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Normalized column names of each different header line, with the files that start with it."""
+    lines = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+             .where(F.col("_metadata.file_block_start") == 0).withColumn("nth", F.monotonically_increasing_id()))
+    headers = (lines.groupBy("file").agg(F.min_by("value", "nth").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
+    return [([n.strip().lower() or f"_c{i}" for i, n in enumerate(next(csv.reader([r["header"]]), []))], r["files"])
+            for r in headers]
 
 
 def ingest_listings_csv(spark: SparkSession, path: str, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
-    """Typed listing rows from CSV files whose header may vary in case and spacing.
+    """Typed listing rows from CSV files whose headers may vary in case, spacing and column order.
 
-    The header is normalized (stripped, lower-cased) and checked: a missing
-    required column fails the job before anything is written. Fields are read
-    as text under a declared schema and converted per column; a field that
-    does not parse as its type becomes null.
+    Each file's columns are mapped by its own header, normalized (stripped,
+    lower-cased) and checked: a missing required column in any file fails the
+    job before anything is written. Fields are read as text and converted per
+    column; a field that does not parse as its type becomes null.
     """
-    raw_names = _header(spark, path)
-    names = [n.strip().lower() for n in raw_names]
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "true").schema(text_schema).csv(path)
-    raw = _restore_empty(conform_schema(raw))
-    cols = []
-    for f in schema.fields:
-        if f.name in raw.columns:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.StringType):
-                cols.append(c.alias(f.name))
-            else:
-                cols.append(_typed(f))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    headers = _headers(spark, path) or [([], [])]
+    parts = []
+    for names, files in headers:
+        text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "true").schema(text_schema).csv(path)
+        if len(headers) > 1:
+            raw = raw.where(F.col("_metadata.file_path").isin(files))
+        raw = _restore_empty(conform_schema(raw))
+        parts.append(raw.select(*[
+            F.lit(None).cast(f.dataType).alias(f.name) if f.name not in raw.columns
+            else F.col(f.name) if isinstance(f.dataType, T.StringType) else _typed(f)
+            for f in schema.fields]))
+    return reduce(DataFrame.union, parts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -19,13 +20,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_stage(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write ``df`` as the stage at ``path``, replacing any earlier version atomically."""
+    """Write ``df`` as the stage at ``path``, replacing any earlier version.
+
+    Folders are named by copies ``by_<column>`` of the ``partition_by`` columns.
+    The columns stay in the files, as a folder name can't tell empty text from null.
+    """
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(staging)
+    folders = {f"by_{c}": F.col(c) for c in partition_by or ()}
+    df.withColumns(folders).write.mode("overwrite").partitionBy(*folders).parquet(staging)
     publish(spark, staging, path)
 
 

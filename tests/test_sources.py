@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from propwise.operators.cleaning import MissingColumnsError
 from propwise.sources.csv_files import ingest_listings_csv, read_listings_csv, write_listings_csv
+from propwise.sources.stages import read_stage, write_stage
 from propwise.sources.tables import LISTINGS_SCHEMA, read_table
 
 
@@ -53,3 +54,26 @@ def test_unparseable_fields_become_null(spark):
         f.write("12x,100 sqft,A,B,two,7\n")
     got = ingest_listings_csv(spark, base).collect()[0]
     assert got.price is None and got.beds is None and got.size == "100 sqft" and got.listing_id == 7
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    base = tempfile.mkdtemp(prefix="ingest-")
+    files = {"a.csv": "price,size,neighborhood,city\n10,100 sqft,Lake View,Varunapur\n",
+             "b.csv": "City , NEIGHBORHOOD,Size,Price\nPuram,Hill,50 sqft,20\n"}
+    for name, text in files.items():
+        with open(os.path.join(base, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    got = {(r.price, r["size"], r.neighborhood, r.city) for r in ingest_listings_csv(spark, base).collect()}
+    assert got == {(10.0, "100 sqft", "Lake View", "Varunapur"), (20.0, "50 sqft", "Hill", "Puram")}
+
+    with open(os.path.join(base, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("size,neighborhood\n70 sqft,Hill\n")
+    with pytest.raises(MissingColumnsError, match="price, .*city"):
+        ingest_listings_csv(spark, base)
+
+
+def test_partitioned_stage_keeps_blank_and_null_text(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="stage-"), "cities")
+    rows = [(1, ""), (2, None), (3, "Puram"), (4, "007")]
+    write_stage(spark.createDataFrame(rows, "id long, city string"), path, partition_by=["city"])
+    assert sorted(map(tuple, read_stage(spark, path).select("id", "city").collect())) == rows
