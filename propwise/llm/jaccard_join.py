@@ -35,6 +35,8 @@ FREQUENT = 1 << 18
 MOST_MATCHES = 4
 #: Prefix n-grams for which one more match is asked, since long prefixes also meet others by chance.
 PER_MATCH = 50
+#: N-grams in more documents than this have their documents' bits compared before a pair is made; for others that costs more than it saves.
+FEW_DOCUMENTS = 16
 #: Bits, in parts of 32,768, of the filter that tells tasks which documents to compare.
 FILTER_PARTS = 256
 #: Documents whose n-grams are made at once.
@@ -212,16 +214,21 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
                        .select("gram", "id", "n", "matches", "pos", F.coalesce("component", "id").alias("c")).distinct())
     # The largest component of an n-gram's documents is compared with the others, never with itself.
     sizes = labelled.groupBy("gram", "c").count()
-    main = sizes.groupBy("gram").agg(F.max(F.struct("count", "c")).alias("m"), F.count("*").alias("k")).filter("k > 1").select("gram", "m.c")
+    main = sizes.groupBy("gram").agg(F.max(F.struct("count", "c")).alias("m"), F.count("*").alias("k"), F.sum("count").alias("documents"))
+    main = main.filter("k > 1").select("gram", F.col("m.c").alias("main"), "documents")
     parities = rows.filter("n > 0").select("id", "parities").distinct()
-    mixed_grams = labelled.join(main.withColumnRenamed("c", "main"), "gram").join(parities, "id")
+    mixed_grams = labelled.join(main, "gram")
     level = "least(a.matches, b.matches)"
     beyond = " and ".join(f"{s}.pos < {s}.n - ceil({percent} * {s}.n / 100.0D - 1e-9) + {level}" for s in "ab")
-    across = (mixed_grams.filter("c <> main").alias("a").join(mixed_grams.alias("b"), "gram")
-              .filter("a.c <> b.c and (b.c = b.main or a.id < b.id)").filter(beyond).filter(_could_link("a", "b", percent, level))
-              .filter(_few_differences("a", "b", percent))
-              .groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-              .agg(F.count_distinct("gram").alias("found"), F.min(F.expr(level)).alias("needed"))
+
+    def meetings(grams: DataFrame) -> DataFrame:
+        return (grams.filter("c <> main").alias("a").join(grams.alias("b"), "gram")
+                .filter("a.c <> b.c and (b.c = b.main or a.id < b.id)").filter(beyond).filter(_could_link("a", "b", percent, level)))
+    met = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), "gram", F.expr(level).alias("needed")]
+    often = mixed_grams.filter(F.col("documents") > FEW_DOCUMENTS).join(parities, "id")
+    across = (meetings(mixed_grams.filter(F.col("documents") <= FEW_DOCUMENTS)).select(*met)
+              .union(meetings(often).filter(_few_differences("a", "b", percent)).select(*met))
+              .groupBy("a", "b").agg(F.count_distinct("gram").alias("found"), F.min("needed").alias("needed"))
               .filter("found >= needed").join(stars, ["a", "b"], "left_anti").select("a", "b"))
     links = links.union(_links(settled(across), documents, width, percent)).union(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     final = components(links)
