@@ -15,25 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propwise.llm.shared import settled
+from propwise.llm.shared import named, settled
 
 #: Cells of a stored fingerprint; a multiple of three.
 CELLS = 24
 GROWTH = 4
 ROUNDS = 40
-#: A paragraph ends at a line break, or at a sentence that ends in one of these letters, which also divides texts of a single line.
-PARAGRAPH_END = r"\n+|(?<=[dst][.!?])\x20"
-#: Texts of fewer characters have few such places and are divided at every sentence.
-SHORT = 1200
-SENTENCE_END = r"\n+|(?<=[.!?])\x20"
-_CELL = "struct<cell:int,count:int,digest:bigint,check:bigint>"
+#: A paragraph ends at a line break or a sentence's end, in scripts that end sentences by a blank at every blank. Stretches without
+#: such marks are divided where a long word starts with the letter that the word before ended in, about once in 50 words.
+PARAGRAPH_END = (r"\n+|(?<=[.!?…؟۔।॥።။։\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])\x20|(?<=[。！？｡])"
+                 r"|(?<=(\p{L}))\x20(?=\1\p{L}{5})")
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; none for null or empty texts."""
     text = F.coalesce(text, F.lit(""))
-    paragraphs = F.when(F.char_length(text) < SHORT, F.split(text, SENTENCE_END)).otherwise(F.split(text, PARAGRAPH_END))
-    paragraphs = F.filter(paragraphs, lambda p: p != "")
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p != "")
     return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
@@ -50,18 +47,20 @@ def _entries(digests: Column, cells: Column, sign: Column | None = None) -> Colu
 
 def _merged(entries: Column) -> Column:
     """One entry per cell, sorted by cell, without those that cancelled out."""
-    none = F.array().cast(f"array<{_CELL}>")
-
-    def step(state: Column, e: Column) -> Column:
-        now = state["now"]
-        both = F.struct(e["cell"].alias("cell"), (now["count"] + e["count"]).alias("count"), now["digest"].bitwiseXOR(e["digest"]).alias("digest"),
-                        now["check"].bitwiseXOR(e["check"]).alias("check"))
-        return F.when(now["cell"] == e["cell"], F.struct(state["done"].alias("done"), both.alias("now"))).otherwise(
-            F.struct(F.concat(state["done"], F.array(now)).alias("done"), e.alias("now")))
-
-    start = F.struct(none.alias("done"), F.lit(None).cast(_CELL).alias("now"))
-    cells = F.aggregate(F.sort_array(entries), start, step, lambda s: F.concat(s["done"], F.array(s["now"])))
-    return F.filter(cells, lambda c: (c["count"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
+    def both(x: Column, y: Column) -> Column:
+        return F.struct(x["cell"].alias("cell"), (x["count"] + y["count"]).alias("count"), x["digest"].bitwiseXOR(y["digest"]).alias("digest"),
+                        x["check"].bitwiseXOR(y["check"]).alias("check"))
+
+    def by_cell(e: Column) -> Column:
+        ends = F.filter(F.transform(e, lambda x, i: F.when(F.coalesce(F.get(e, i + 1)["cell"] != x["cell"], F.lit(True)), i)), lambda i: i.isNotNull())
+
+        def cell(ends: Column) -> Column:
+            def one(end: Column, k: Column) -> Column:
+                first = F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1
+                return F.when(first == end, F.get(e, end)).otherwise(F.aggregate(F.slice(e, first + 1, end - first), F.get(e, end), both))
+            return F.transform(ends, one)
+        return named(ends, cell)
+    return F.filter(named(F.sort_array(entries), by_cell), lambda c: (c["count"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
 
 
 def sketch(digests: Column, cells: Column) -> Column:
