@@ -5,8 +5,7 @@ cells of a small table: a count, the digests and their checksums, the latter two
 by exclusive or. Subtracting one version's cells from the other's cancels what
 they share. A cell left with a single digest gives it away; taking that digest
 out of its other cells frees the next, until all differences are known. When
-there are too many for the cells, both versions are sketched again with four
-times as many. Only filled cells are kept, so wide tables cost little, and most
+there are too many for the cells, both versions are sketched again with more. Only filled cells are kept, so wide tables cost little, and most
 differences come out at once. Everything is built from column expressions.
 """
 
@@ -71,15 +70,14 @@ def sketch(digests: Column, cells: Column) -> Column:
 def difference(a: Column, b: Column, cells: Column) -> Column:
     """Struct ``found``, the digests in only one of two sketches with count 1 (first) or -1 (second), and ``whole``, whether that is all."""
     negative = F.transform(b, lambda c: F.struct(c["cell"].alias("cell"), (-c["count"]).alias("count"), c["digest"].alias("digest"), c["check"].alias("check")))
-    start = F.struct(_merged(F.concat(a, negative)).alias("left"), F.array().cast("array<struct<digest:bigint,count:int>>").alias("found"))
+    start = F.struct(_merged(F.concat(a, negative)).alias("left"), F.array().cast("array<struct<digest:bigint,count:int>>").alias("found"), F.lit(False).alias("stuck"))
 
     def peel(state: Column, _: Column) -> Column:
         single = F.filter(state["left"], lambda c: (F.abs(c["count"]) == 1) & (F.xxhash64(c["digest"], F.lit(-1)) == c["check"]))
-        bare = F.concat(*(F.transform(F.array_distinct(F.transform(F.filter(single, lambda c: c["count"] == sign), lambda c: c["digest"])),
-                                      lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("count"))) for sign in (1, -1)))
-        # Held in a one-element array so that it is worked out once.
-        return F.when(F.size(state["left"]) == 0, state).otherwise(F.element_at(F.transform(F.array(bare), lambda new: F.when(F.size(new) == 0, state).otherwise(F.struct(
-            _merged(F.concat(state["left"], _entries(new, cells, F.lit(-1)))).alias("left"), F.concat(state["found"], new).alias("found")))), 1))
+        bare = named(single, lambda s: F.array_distinct(F.transform(s, lambda c: F.struct(c["digest"].alias("digest"), c["count"].alias("count")))))
+        return F.when(state["stuck"] | (F.size(state["left"]) == 0), state).otherwise(named(bare, lambda new: F.when(
+            F.size(new) == 0, F.struct(state["left"].alias("left"), state["found"].alias("found"), F.lit(True).alias("stuck"))).otherwise(F.struct(
+                _merged(F.concat(state["left"], _entries(new, cells, F.lit(-1)))).alias("left"), F.concat(state["found"], new).alias("found"), F.lit(False).alias("stuck")))))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel,
                        lambda s: F.struct(s["found"].alias("found"), (F.size(s["left"]) == 0).alias("whole")))
 
@@ -92,20 +90,26 @@ def written_sketch(cells: Column) -> Column:
 def likeness(pairs: DataFrame) -> DataFrame:
     """Add ``near`` to rows with the paragraph digests ``a`` and ``b``: shared paragraphs among all of both, from their sketches.
 
-    Sketches start with three cells for each paragraph, or ``CELLS`` at least.
-    Pairs whose differences don't all come out are sketched again, larger, until
-    they do. Two texts without paragraphs are alike (1).
+    Fingerprints of ``CELLS`` cells are subtracted first, those in ``a_cells`` and
+    ``b_cells`` if the rows have them. Only pairs whose differences don't all come
+    out are sketched again, with three cells for each paragraph, then more, until
+    they do. ``cells`` tells how many it took. Two texts without paragraphs are alike (1).
     """
-    done, rest = None, pairs.withColumn("_cells", F.greatest(F.lit(CELLS), 3 * (F.size("a") + F.size("b"))))
+    for c in "ab":
+        if f"{c}_cells" not in pairs.columns:
+            pairs = pairs.withColumn(f"{c}_cells", sketch(F.col(c), F.lit(CELLS)))
+    changed = F.size("_d.found")
+    both = (F.size("a") + F.size("b") - changed) / 2
+    tried = settled(pairs.withColumn("cells", F.lit(CELLS)).withColumn("_d", difference(F.col("a_cells"), F.col("b_cells"), F.lit(CELLS))).drop("a_cells", "b_cells"))
+    done = None
     while True:
-        tried = settled(rest.withColumn("_d", difference(sketch(F.col("a"), F.col("_cells")), sketch(F.col("b"), F.col("_cells")), F.col("_cells"))))
-        changed = F.size("_d.found")
-        both = (F.size("a") + F.size("b") - changed) / 2
-        known = tried.filter("_d.whole").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d", "_cells")
+        known = tried.filter("_d.whole").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d")
         done = known if done is None else done.union(known)
-        rest = tried.filter("not _d.whole").drop("_d").withColumn("_cells", GROWTH * F.col("_cells"))
+        rest = tried.filter("not _d.whole").withColumn("cells", F.greatest(GROWTH * F.col("cells"), 3 * (F.size("a") + F.size("b"))))
         if rest.isEmpty():
             return done
+        # Entries that aren't merged yet subtract just like sketches.
+        tried = settled(rest.withColumn("_d", difference(_entries(F.col("a"), F.col("cells")), _entries(F.col("b"), F.col("cells")), F.col("cells"))))
 
 
 def with_next(documents: DataFrame) -> DataFrame:

@@ -127,12 +127,13 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = F.floor(F.char_length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - cut), F.substring("next", F.lit(1), cut))
     digests = {f"d_{c}": fingerprints.paragraph_digests(F.col(c)) for c in ("text", "edited", "next")}
+    cells = {f"f_{c}": fingerprints.sketch(F.col(f"d_{c}"), F.lit(fingerprints.CELLS)) for c in ("text", "edited", "next")}
     rows = settled(documents.withColumn("edited", edited).withColumns(digests)
                    .select("doc_id", F.monotonically_increasing_id().alias("row"), F.char_length("text").cast("long").alias("n_chars"),
-                           F.sha2("edited", 256).alias("edited_sha256"), *digests))
-    versions = rows.select("row", F.col("d_text").alias("a"), F.explode(F.array(
-        F.struct(F.lit("edited").alias("other"), F.col("d_edited").alias("b")), F.struct(F.lit("next").alias("other"), F.col("d_next").alias("b")))).alias("v"))
-    near = (fingerprints.likeness(versions.select("row", "a", "v.*")).groupBy("row")
+                           F.sha2("edited", 256).alias("edited_sha256"), *digests, *(c.alias(name) for name, c in cells.items())))
+    versions = rows.select("row", F.col("d_text").alias("a"), F.col("f_text").alias("a_cells"), F.explode(F.array(*(
+        F.struct(F.lit(o).alias("other"), F.col(f"d_{o}").alias("b"), F.col(f"f_{o}").alias("b_cells")) for o in ("edited", "next")))).alias("v"))
+    near = (fingerprints.likeness(versions.select("row", "a", "a_cells", "v.*")).groupBy("row")
             .agg(*(F.max(F.when(F.col("other") == o, F.col("near"))).alias(f"near_{o}") for o in ("edited", "next"))))
-    written = [fingerprints.written_sketch(fingerprints.sketch(F.col(c), F.lit(fingerprints.CELLS))).alias(name) for c, name in (("d_text", "fingerprint"), ("d_edited", "edited_fingerprint"))]
+    written = [fingerprints.written_sketch(F.col(c)).alias(name) for c, name in (("f_text", "fingerprint"), ("f_edited", "edited_fingerprint"))]
     return rows.select("row", "doc_id", "n_chars", "edited_sha256", *written).join(near, "row").drop("row")
