@@ -74,11 +74,12 @@ def _parities(grams: np.ndarray) -> np.ndarray:
 
 
 def _first_copies(batch: pa.RecordBatch, width: int, seen: set[bytes]) -> Iterator[tuple[int, np.ndarray, bytes, bool]]:
-    """(doc_id, set, key, whether the task sees the set for the first time)."""
+    """(doc_id, set, key, whether the task sees the set for the first time in a row with doc_id)."""
     for doc_id, grams in zip(batch.column(0).to_pylist(), _sets(texts_of(batch.column(1)), width), strict=True):
         key = _set_key(grams)
-        yield doc_id, grams, key, key not in seen
-        seen.add(key)
+        yield doc_id, grams, key, doc_id is not None and key not in seen
+        if doc_id is not None:
+            seen.add(key)
 
 
 def _survey(documents: DataFrame, width: int) -> DataFrame:
@@ -111,7 +112,7 @@ def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarr
             parts = []
             for doc_id, grams, _, first in _first_copies(batch, width, seen):
                 n = len(grams)
-                if not n or not first or doc_id is None:
+                if not n or not first:
                     continue
                 at = np.searchsorted(frequent, grams)
                 common = (frequent[np.minimum(at, len(frequent) - 1)] == grams) if len(frequent) else np.zeros(n, bool)
@@ -192,12 +193,15 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     firsts = rows.filter("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = settled(rows.alias("r").join(firsts.filter("copies > 1").alias("f"), "key").filter("id <> first")
                      .select("id", "first").distinct())
+    # An id with several sets keeps its n-grams: those of its other sets aren't in the first copy.
+    several = rows.filter("n > 0 and id is not null").groupBy("id").agg((F.min("key") != F.max("key")).alias("several")).filter("several").select("id")
+    moved = copies.join(several, "id", "left_anti")
 
     # N-grams in one document only link nothing. Frequent ones are in several, so they needn't be gathered to be counted.
     alone = Window.partitionBy("gram", F.when(F.col("common"), F.col("id")))
     shared = (_prefixes(documents, width, percent, frequent, counts)
               .withColumn("sharing", F.count("*").over(alone)).filter("common or sharing > 1"))
-    shared = settled(shared.join(copies, "id", "left")
+    shared = settled(shared.join(moved, "id", "left")
                      .select("gram", F.coalesce("first", "id").alias("id"), "n", "matches", "pos"))
 
     hubs = shared.groupBy("gram").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("place"), "id", "n", "pos")).alias("h"))
