@@ -25,19 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id, and every document without near copies.
+    """Of each group of near copies the row with the smallest id, and every row without near copies.
 
-    Of rows that repeat a doc_id one stays; rows without doc_id all stay.
+    Rows count by their own text, also where a doc_id repeats or is missing; then
+    they are numbered in the order of their ids, those without one last.
     """
     open_to_workers(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
-    groups = settled(jaccard_join.near_duplicate_components(docs).select("doc_id", "component_id"))
-    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once)
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        rows = docs.withColumn("row", F.col("doc_id"))
+    else:
+        rows = settled(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("row", F.monotonically_increasing_id()))
+    groups = jaccard_join.near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "text"))
+    copies = settled(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row")))
+    return rows.join(copies, "row", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
