@@ -1,81 +1,106 @@
 """Find licence notices by the Dice coefficient over word bigrams, with column expressions alone.
 
-Every line of a text is normalised to lower-case words and compared with the
-templates. Two sets of bigrams can only be alike enough when their sizes are
-close, so a line meets just the templates whose size lies within those bounds;
-most lines are too long or too short for any.
+A text is normalised to lower-case words, whatever lines they stand on. For each
+template, windows of words are compared that start and end with bigrams of the
+template and hold enough of them; most texts have no such window. Where notices
+overlap, the one that explains most words counts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual one-line notices by licence.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("proprietary", "All rights reserved."),
-]
+from propwise.llm.licence_texts import NOTICES, TEXTS
+from propwise.llm.shared import named
+
 ALIKE = 0.8
+_WINDOW = "array<struct<rank:double,licence:string,start:int,end:int,likeness:double>>"
 
 
 def _template_bigrams(text: str) -> list[str]:
     words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+
+
+def _windows(known: Column, licence: str, template: list[str], alike: float) -> Column:
+    """The most alike window from each place where a run of the template's bigrams starts, if alike enough.
+
+    ``known`` has the places (at, pair) of all templates' bigrams. Repeated
+    bigrams of the template count once, all others each time.
+    """
+    pairs = sorted(set(template))
+    n, narrow = len(pairs), alike / (2 - alike)
+    fewest, longest = math.ceil(n * narrow - 1e-9), math.floor(n / narrow + 1e-9) + len(template) - n
+
+    def of(own: Column) -> Column:
+        def starts(x: Column, i: Column) -> Column:
+            last = F.get(own, i + fewest - 1)["at"]
+            before = F.when(i > 0, F.get(own, i - 1)["at"])
+            return F.when((last - x["at"] < longest) & F.coalesce(before < x["at"] - 1, F.lit(True)), i)
+
+        def best(i: Column) -> Column:
+            first = F.get(own, i)["at"]
+
+            def step(state: Column, x: Column) -> Column:
+                seen = F.when(F.array_contains(state["seen"], x["pair"]), state["seen"]).otherwise(F.concat(state["seen"], F.array(x["pair"])))
+
+                def scored(seen: Column) -> Column:
+                    size = F.size(seen)
+                    others = x["at"] - first - state["own"]
+                    likeness = 2.0 * size / (n + size + others)
+                    window = F.struct((-likeness).alias("unlike"), x["at"].alias("end"), size.alias("shared"))
+                    return F.struct(seen.alias("seen"), (state["own"] + 1).alias("own"), F.least(state["best"], window).alias("best"))
+                return named(seen, scored)
+            none = F.struct(F.lit(0.0).alias("unlike"), F.lit(0).alias("end"), F.lit(0).alias("shared"))
+            start = F.struct(F.array().cast("array<string>").alias("seen"), F.lit(0).alias("own"), none.alias("best"))
+            near = F.filter(F.slice(own, i + 1, F.lit(longest)), lambda x: x["at"] - first < longest)
+            return F.aggregate(near, start, step, lambda s: F.struct(
+                (s["best"]["unlike"] * s["best"]["shared"]).alias("rank"), F.lit(licence).alias("licence"), first.alias("start"),
+                s["best"]["end"].alias("end"), (-s["best"]["unlike"]).alias("likeness")))
+        found = F.transform(F.filter(F.transform(own, starts), lambda i: i.isNotNull()), best)
+        return F.filter(found, lambda w: w["likeness"] >= alike - 1e-9)
+    return named(F.filter(known, lambda x: x["pair"].isin(pairs)), of)
+
+
+def _apart(windows: Column) -> Column:
+    """Windows by rank, without those that overlap an earlier one."""
+    return F.aggregate(F.array_sort(windows), F.array().cast(_WINDOW), lambda kept, w: F.when(
+        F.exists(kept, lambda k: (k["start"] <= w["end"]) & (w["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w)).cast(_WINDOW)))
 
 
 def licence_notices(text: Column, notices: list[tuple[str, str]], alike: float = ALIKE) -> Column:
-    """Array of (line, licence, likeness) for the lines of ``text`` that match a notice, lines counted from 0.
+    """Array of (line, licence, likeness) for the notices in ``text``, by the line they start on, counted from 0.
 
-    A line takes the most alike template; among equals the first by name. Null
-    or empty texts have no notice, nor have lines or templates of under two words.
+    Null or empty texts have no notice; templates of under two words match nothing.
     """
     templates = [(name, b) for name, t in notices if (b := _template_bigrams(t))]
+    none = F.array().cast("array<struct<line:int,licence:string,likeness:double>>")
     if not templates:
-        return F.array().cast("array<struct<line:int,licence:string,likeness:double>>")
-    table = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(len(b)).alias("n"), F.array(*map(F.lit, b)).alias("bigrams")) for name, b in templates))
-    narrow = alike / (2 - alike)
-    fewest, most = min(len(b) for _, b in templates) * narrow, max(len(b) for _, b in templates) / narrow
-    longest = max(sum(map(len, b)) for _, b in templates)  # characters of bigrams, above those of any alike line
-
-    def words(line: Column) -> Column:
-        return F.filter(F.split(F.lower(line), "[^a-z0-9]+"), lambda w: w != "")
-
-    def bigrams(line: Column) -> Column:
-        w = words(line)
-        pairs = F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
-        return F.array_distinct(pairs)
-
-    def best(line: Column) -> Column:
-        own, n = line["bigrams"], F.size(line["bigrams"])
-        close = F.filter(table, lambda t: (n >= t["n"] * narrow) & (n * narrow <= t["n"]))
-        scored = F.transform(close, lambda t: F.struct(
-            (-2.0 * F.size(F.array_intersect(own, t["bigrams"])) / (n + t["n"])).alias("unlike"), t["licence"].alias("licence")))
-        return F.struct(line["line"].alias("line"), F.array_min(scored).alias("best"))
-
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text")))
-    short = F.filter(lines, lambda x: F.char_length(x["text"]).between(3, 4 * longest))
-    sized = F.filter(F.transform(short, lambda x: F.struct(x["line"].alias("line"), bigrams(x["text"]).alias("bigrams"))),
-                     lambda x: F.size(x["bigrams"]).between(fewest, most))
-    matched = F.filter(F.transform(sized, best), lambda x: x["best"]["unlike"] <= -alike)
-    return F.transform(matched, lambda x: F.struct(x["line"].alias("line"), x["best"]["licence"].alias("licence"), (-x["best"]["unlike"]).alias("likeness")))
-
-
-def with_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+        return none
+    text = F.lower(F.coalesce(text, F.lit("")))
+    every = sorted({b for _, pairs in templates for b in pairs})
+
+    def known(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.filter(F.transform(pairs, lambda p, i: F.when(p.isin(every), F.struct(i.alias("at"), p.alias("pair")))), lambda x: x.isNotNull())
+
+    def placed(windows: Column) -> Column:
+        # Each word's place among words and line breaks, less its place among words, is its line.
+        tokens = F.regexp_extract_all(text, F.lit(r"[a-z0-9]+|\n"), F.lit(0))
+        places = F.filter(F.transform(tokens, lambda t, i: F.when(t != "\n", i)), lambda i: i.isNotNull())
+        return F.when(F.size(windows) == 0, none).otherwise(named(places, lambda p: F.transform(
+            F.array_sort(F.transform(_apart(windows), lambda w: F.struct(w["start"].alias("start"), w["licence"].alias("licence"), w["likeness"].alias("likeness")))),
+            lambda w: F.struct((F.get(p, w["start"]) - w["start"]).alias("line"), w["licence"].alias("licence"), w["likeness"].alias("likeness")))))
+    words = F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")
+    windows = named(named(words, known), lambda k: F.when(F.size(k) == 0, F.array().cast(_WINDOW)).otherwise(
+        F.concat(*(_windows(k, name, pairs, alike) for name, pairs in templates))))
+    return named(windows, placed)
+
+
+def with_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES + TEXTS) -> DataFrame:
     """Add ``notices`` to documents with ``text``."""
     return documents.withColumn("notices", licence_notices(F.col("text"), notices))
