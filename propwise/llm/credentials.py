@@ -4,30 +4,32 @@ Everything is built from column expressions.
 
 Known shapes are assignments to a credential name, access key ids and long
 hexadecimal strings. Beyond them, every long run of code characters is tested.
-Its encoding is inferred from its characters, and three tests ask whether
-ordinary text or structured data would produce it:
-
-* chi-squared: are its characters more evenly spread over the alphabet than
-  those of text of the same length?
-* runs: does it switch between the halves of its alphabet about half of the
-  time, not in less than 15% or more than 85% of all steps, as clustered or
-  alternating strings do?
-* serial correlation: does a character say little about the next, unlike in
-  counters and keyboard walks, with a correlation beyond 0.7?
-
-A string counts as random only as far as all three say so: its p-value is the
-greatest of theirs. False discoveries are controlled (Benjamini-Hochberg)
-within each range of lengths, so that the many short strings, for which little
-can be said, neither pass by their number nor hide long ones.
+Its encoding is inferred from its characters, and its chance if they were drawn
+evenly from that alphabet is compared with its chances as
+
+* ordinary code: identifiers and paths keep to one kind of character for long,
+  and use some letters much more often than others;
+* structured data: counters, keyboard walks and repetitions, where most
+  characters are next to the one before, by alphabet or keyboard, or the same as
+  the one before or two before.
+
+Strings of a kind are x times likelier to be random at most once in x times, so
+one over this ratio is a p-value. A string counts as random only if it is
+neither: its p-value is the greater of the two. False discoveries are controlled
+(Benjamini-Hochberg) within each range of lengths, so that the many short
+strings don't hide long ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propwise.llm.shared import named
+
 #: Kind: pattern, the group whose length counts, and its least length. Kinds in order of rank.
 SHAPES = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -36,14 +38,24 @@ SHAPES = {
 }
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Encoding: pattern, alphabet, and for ordinary text written in these characters the
-#: chance that two characters are equal and that three are.
+#: Encoding: pattern, size of the alphabet, and the share of ordinary letters that are in it.
 ENCODINGS = {
-    "hex": (r"[0-9a-fA-F]+", "0123456789abcdef", 0.26, 0.085),
-    "base32": (r"[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066, 0.0058),
-    "base36": (r"[a-z0-9]+", "0123456789abcdefghijklmnopqrstuvwxyz", 0.066, 0.0058),
-    "base64": (r".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=", 0.062, 0.0053),
+    "hex": (r"[0-9a-f]+|[0-9A-F]+", 16, 0.33),
+    "base32": (r"[A-Z2-7]+", 32, 1.0),
+    "base36": (r"[a-z0-9]+|[A-Z0-9]+", 36, 1.0),
+    "base62": (r"[A-Za-z0-9]+", 62, 1.0),
+    "base64": (r".+", 64, 1.0),
 }
+_DIGITS, _LETTERS, _MARKS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "+/_=-"
+_CHARACTERS = _DIGITS + _LETTERS + _LETTERS.upper() + _MARKS
+_KEYBOARD = "1234567890qwertyuiopasdfghjklzxcvbnm"
+#: How often a digit, small letter, capital or mark is followed by each of them in ordinary code strings.
+FOLLOWING = ((0.62, 0.10, 0.08, 0.20), (0.04, 0.87, 0.03, 0.06), (0.07, 0.25, 0.60, 0.08), (0.18, 0.50, 0.22, 0.10))
+#: Shares of the letters a to z in them.
+LETTER_SHARES = (0.08, 0.02, 0.045, 0.045, 0.115, 0.025, 0.02, 0.025, 0.075, 0.004, 0.01, 0.045, 0.03,
+                 0.07, 0.07, 0.03, 0.003, 0.07, 0.065, 0.085, 0.03, 0.012, 0.012, 0.01, 0.012, 0.003)
+#: Share of characters in structured data that follow from those before, and how many such characters there are.
+FORESEEN, WAYS = 0.8, 6
 FALSE_DISCOVERIES = 0.05
 #: Lengths at which a new range begins.
 LENGTHS = (20, 28, 40, 64, 128)
@@ -73,57 +85,45 @@ def _outside(spans: Column, others: Column) -> Column:
     return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
 
 
-def _tail(z: Column) -> Column:
-    """Approximate chance that a standard normal value exceeds ``z``."""
-    return 1 / (1 + F.exp(F.least(F.lit(80.0), 1.5976 * z + 0.07056 * z * z * z)))
-
-
-def _named(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _total(array: Column, value: Callable[[Column], Column]) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda s, x: s + value(x))
 
 
-def _p_value(code: Column) -> Column:
-    """Greatest p-value of the three tests for a struct of places in an alphabet, its size, and the chances for ordinary text."""
-    places, size = code["places"], code["size"]
-    n = F.size(places)
-    pairs = n * (n - 1).cast("double")
-    equal = _total(F.array_distinct(places), lambda c: F.pow(F.size(F.filter(places, lambda x: x == c)), F.lit(2.0)))
-    two, three = code["pair"], code["triple"]
-    spread = 2 * pairs * (two - two * two) + 4 * pairs * (n - 2) * (three - two * two)
-    uneven = (n + pairs * two - equal) / F.sqrt(spread)
-
-    def steps(following: Column) -> Column:
-        half, mean = size / 2, code["mean"]
-        switches = _total(following, lambda x: ((x["a"] > half) != (x["b"] > half)).cast("double")) / (n - 1)
-        variance = _total(places, lambda x: (x - mean) * (x - mean)) + 1e-9
-        r = F.abs(_total(following, lambda x: (x["a"] - mean) * (x["b"] - mean)) / variance)
-        runs = (0.35 - F.abs(switches - 0.5)) * F.sqrt((n - 1) / 0.1275)
-        serial = (F.atanh(F.lit(0.7)) - F.atanh(F.least(r, F.lit(0.999)))) * F.sqrt(n - 4)
-        return _tail(F.least(uneven, runs, serial))
-    return _named(F.arrays_zip(F.slice(places, F.lit(1), n - 1).alias("a"), F.slice(places, F.lit(2), n - 1).alias("b")), steps)
-
-
 def randomness(value: Column) -> Column:
     """p-value of the hypothesis that a code string is ordinary or structured text; small means random.
 
     Null for strings without both letters and digits: those are words or numbers.
     """
     encoding = None
-    for pattern, alphabet, pair, triple in reversed(ENCODINGS.values()):
-        this = F.struct(F.lit(alphabet).alias("alphabet"), F.lit(pair).alias("pair"), F.lit(triple).alias("triple"))
+    for pattern, size, share in reversed(ENCODINGS.values()):
+        this = F.struct(F.lit(float(size)).alias("size"), F.lit(share).alias("share"))
         encoding = this if encoding is None else F.when(value.rlike(f"^(?:{pattern})$"), this).otherwise(encoding)
-
-    def placed(e: Column) -> Column:
-        string = F.when(F.char_length(e["alphabet"]) == 16, F.lower(value)).otherwise(value)
-        places = F.transform(F.sequence(F.lit(1), F.char_length(value)), lambda i: F.position(F.substring(string, i, F.lit(1)), e["alphabet"]).cast("double"))
-        return _named(places, lambda p: F.struct(p.alias("places"), F.char_length(e["alphabet"]).alias("size"), e["pair"].alias("pair"),
-                                                 e["triple"].alias("triple"), (_total(p, lambda x: x) / F.size(p)).alias("mean")))
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), _named(encoding, lambda e: _named(placed(e), _p_value)))
+    switches = F.array(*(F.lit(math.log(x)) for row in FOLLOWING for x in row))
+    shares = F.array(*(F.lit(math.log(x)) for x in (*[0.1] * 10, *LETTER_SHARES, *LETTER_SHARES, *[0.25] * len(_MARKS))))
+
+    def read(i: Column) -> Column:
+        c = F.substring(value, i, F.lit(1))
+        small = F.lower(c)
+        place = F.position(c, F.lit(_CHARACTERS)) - 1
+        kind = F.when(place < 10, 0).when(place < 36, 1).when(place < 62, 2).otherwise(3)
+        return F.struct(place.alias("place"), kind.alias("kind"), F.position(small, F.lit(_DIGITS + _LETTERS)).alias("letter"), F.position(small, F.lit(_KEYBOARD)).alias("key"))
+
+    def p_value(e: Column, c: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.size(c) - 1)
+
+        def ordinary(i: Column) -> Column:
+            a, b = F.get(c, i - 1), F.get(c, i)
+            letter = F.when(b["kind"].isin(1, 2), F.log(e["share"])).otherwise(0.0)
+            return F.get(switches, 4 * a["kind"] + b["kind"]) + F.get(shares, b["place"]) - letter
+
+        def structured(i: Column) -> Column:
+            a, b = F.get(c, i - 1), F.get(c, i)
+            near = (F.abs(a["letter"] - b["letter"]) <= 1) | (F.abs(a["key"] - b["key"]) <= 1) | F.coalesce(F.get(c, i - 2)["place"] == b["place"], F.lit(False))
+            return F.when(near, math.log(FORESEEN / WAYS)).otherwise(F.log((1 - FORESEEN) / e["size"]))
+        even = -F.log(e["size"]) * (F.size(c) - 1)
+        return F.exp(F.least(F.lit(0.0), F.greatest(_total(steps, ordinary), _total(steps, structured)) - even))
+    characters = F.transform(F.sequence(F.lit(1), F.char_length(value)), read)
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), named(encoding, lambda e: named(characters, lambda c: p_value(e, c))))
 
 
 def _length_range(n: Column) -> Column:
@@ -141,9 +141,9 @@ def secret_candidates(documents: DataFrame) -> DataFrame:
 
     def tested(span: Column) -> Column:
         n = span["end"] - span["start"]
-        p = _named(F.substring(text, span["start"] + 1, n), randomness)
+        p = named(F.substring(text, span["start"] + 1, n), randomness)
         return F.struct(span.alias("span"), _length_range(n).alias("lengths"),
-                        F.least(F.lit(_STEPS), F.floor(-10 * F.log10(p))).cast("int").alias("step"))
+                        F.least(F.lit(_STEPS), F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-100))))).cast("int").alias("step"))
     return (documents.withColumn("_known", known)
             .withColumn("_tested", F.filter(F.transform(others, tested), lambda t: t["step"].isNotNull())))
 
