@@ -22,8 +22,8 @@ GROWTH = 4
 ROUNDS = 40
 #: A paragraph ends at a line break or a sentence's end, in scripts that end sentences by a blank at every blank. Stretches without
 #: such marks are divided where a long word starts with the letter that the word before ended in, about once in 50 words.
-PARAGRAPH_END = (r"\n+|(?<=[.!?…؟۔।॥።။։\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])\x20|(?<=[。！？｡])"
-                 r"|(?<=(\p{L}))\x20(?=\1\p{L}{5})")
+PARAGRAPH_END = (r"\x20(?:(?<=[.!?…؟۔।॥።။։\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\x20)|(?<=(\p{L})\x20)(?=\1\p{L}{5}))"
+                 r"|\n+|(?<=[。！？｡])")
 
 
 def paragraph_digests(text: Column) -> Column:
