@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.llm import credentials, fingerprints, grades, jaccard_join, licences, mixing, packing, quality_rules, toxicity
+from propwise.llm import credentials, fingerprints, grades, jaccard_join, licences, mixing, packing, quality_rules, toxicity, whitening
 from propwise.llm.shared import settled, table, word_count
 
 VOCABULARY = "word_bpe_49k.json"
@@ -28,6 +28,13 @@ GRADES = 3
 GRADE_EXAMPLES = 2500
 GRADE_EXAMPLE_CHARS = 20_000
 
+#: Components that embeddings are whitened to, and steps into which a unit of an entry is divided.
+COMPONENTS = 32
+EMBEDDING_STEPS = 64
+EMBEDDING_ORIGIN = 1_000_000
+#: Entries count as no further from zero than this many steps, so that sums fit a long.
+FURTHEST_STEP = 2.0**40
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept from training: a fifth of all, by checksum of the id."""
@@ -137,3 +144,24 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(*(F.max(F.when(F.col("other") == o, F.col("near"))).alias(f"near_{o}") for o in ("edited", "next"))))
     written = [fingerprints.written_sketch(F.col(c)).alias(name) for c, name in (("f_text", "fingerprint"), ("f_edited", "edited_fingerprint"))]
     return rows.select("row", "doc_id", "n_chars", "edited_sha256", *written).join(near, "row").drop("row")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one row each, from entries rounded down to 64ths.
+
+    Embeddings that are null, empty or hold a null or non-finite entry have no
+    rows, nor have those of another length than most. Without any variance there are no rows at all.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(F.greatest(F.least(c.cast("double") * EMBEDDING_STEPS, F.lit(FURTHEST_STEP)), F.lit(-FURTHEST_STEP))) + EMBEDDING_ORIGIN)
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    vectors = table(spark, tables_dir, "embeddings").filter(finite & (F.size("embedding") > 0)).select("vec_id", steps.alias("x"))
+    usual = vectors.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    vectors = vectors.filter(F.size("x") == (usual["length"] if usual else 0))
+    model = whitening.fit_whitening(vectors, "x", COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, "x", model)
+    return (vectors.select("vec_id", whitening.whitened(F.col("x"), model).alias("w"))
+            .select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.element_at(F.lit(model.explained.tolist()), F.col("at") + 1).alias("explained"), F.lit(error).alias("identity_error")))
