@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.llm import credentials, fingerprints, grades, jaccard_join, licences, mixing, packing, quality_rules, toxicity, whitening
+from propwise.llm import credentials, fingerprints, grades, jaccard_join, licences, mixing, packing, periodic_runs, quality_rules, toxicity, whitening
 from propwise.llm.shared import settled, table, word_count
 
 VOCABULARY = "word_bpe_49k.json"
@@ -165,3 +165,16 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
                     F.element_at(F.lit(model.explained.tolist()), F.col("at") + 1).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def find_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Per document, its longest run of repeated words, and checksums of all runs and of the text collapsed to one period of each."""
+    rows = documents.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    first = F.get(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], F.signum(b["length"] - a["length"]))
+                               .when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")), F.lit(0))
+    written = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period")))), "\n")
+    return (rows.withColumn("longest", first)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), *(F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")),
+                    F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
