@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.llm import credentials, fingerprints, grades, jaccard_join, licences, mixing, packing, periodic_runs, quality_rules, toxicity, whitening
+from propwise.llm import credentials, fingerprints, grades, jaccard_join, languages, licences, mixing, packing, periodic_runs, quality_rules, toxicity, whitening
 from propwise.llm.shared import settled, table, word_count
 
 VOCABULARY = "word_bpe_49k.json"
@@ -35,6 +35,9 @@ EMBEDDING_ORIGIN = 1_000_000
 #: Entries count as no further from zero than this many steps, so that sums fit a long.
 FURTHEST_STEP = 2.0**40
 
+#: Texts of each language, about, that train the language model.
+LANGUAGE_EXAMPLES = 4000
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept from training: a fifth of all, by checksum of the id."""
@@ -178,3 +181,12 @@ def find_periodic_runs(documents: DataFrame) -> DataFrame:
                     F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
                     F.sha2(F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
                     F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of those that name one."""
+    documents = table(spark, tables_dir, "documents")
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.fit_languages(documents.select("doc_id", "text", "lang").filter(~kept_out), LANGUAGE_EXAMPLES)
+    return (documents.select("doc_id", kept_out.alias("held_out"), languages.text_languages(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
