@@ -4,6 +4,7 @@ Each pass takes its quartiles from the survivors of the previous pass. The
 two fences of a pass are two numbers: they are computed by a distributed
 aggregate, brought back as literals and applied as a plain filter, so the
 plan of pass three does not contain the plans of passes one and two again.
+The parsed columns are stored first, so no pass parses the size texts again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from propwise.functions import safe_div, size_num
 from propwise.operators.quantiles import grouped_quantiles
+from propwise.sources.stages import settled
 
 PASSES = ("price", "size", "price_per_sqft")
 APPROX_ACCURACY = 10000
@@ -64,14 +66,14 @@ def iqr_passes(df: DataFrame, columns=PASSES, k: float = 1.5, exact: bool = True
 
 def iqr_outlier_filter(listings: DataFrame) -> DataFrame:
     """Listings inside the 1.5-IQR fences of price, then size, then price per sqft."""
-    survivors, _ = iqr_passes(with_outlier_columns(listings))
+    survivors, _ = iqr_passes(settled(with_outlier_columns(listings).select("listing_id", *PASSES)))
     return survivors.select("listing_id", "price", "size", "price_per_sqft")
 
 
 def outlier_bounds(listings: DataFrame, exact: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row per pass: column, rows entering, quartiles, fences and survivors."""
     spark = listings.sparkSession
-    base = with_outlier_columns(listings).select("listing_id", *PASSES)
+    base = settled(with_outlier_columns(listings).select("listing_id", *PASSES))
     current = base
     rows = []
     for i, col in enumerate(PASSES, start=1):

@@ -1,68 +1,58 @@
-"""Exact grouped quantiles and percentile ranks that stay safe under key skew.
-
-Spark's exact ``percentile`` aggregate merges all distinct values of a group in
-one task, and a window partitioned by the group key sorts the whole group in
-one task. One neighborhood can hold a large share of all listings, so both are
-avoided here. Instead every group is cut into value bins at approximate
-quantiles (``percentile_approx`` is a mergeable sketch of bounded size):
-
-1. per group: count and ``bins - 1`` approximate cut points;
-2. per row: bin = number of cuts below its value, so equal values always share
-   a bin and bins are ordered by value;
-3. per (group, bin): row count, and the running count of earlier bins;
-4. only bins that hold a wanted rank are sorted, each in its own
-   (group, bin) window partition, which splits a hot group ``bins`` ways.
-
-The results are exact; the sketch only decides where the bins fall.
+"""Exact quantiles, percentile ranks and positions within groups of any size.
+
+One neighborhood can hold a large share of all listings, and one price a large
+share of a neighborhood, so no task may get a whole group or all rows of a value.
+Equal values are counted first, which leaves one row for each. Those rows are dealt
+out by ranges of group and value, each range is summed up, and the sums of the
+ranges before it tell where a range begins. All results follow from these running totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BINS = 64
-SKETCH_ACCURACY = 10000
-# Groups up to this many values are sorted whole in one window partition
-# (their size is bounded); only larger groups are cut into bins.
-SPLIT_ROWS = 100_000
-
+from propwise.sources.stages import settled
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``; without keys the right side is one row or a few rows per
-    bin (a fixed bound), so it is broadcast instead of sending every row to
-    one partition through a constant key."""
-    if keys:
-        return left.join(right, list(keys), how)
-    return left.join(F.broadcast(right), F.lit(True), how)
+#: Values that each hold more than this share of all rows are looked up by broadcast; there are fewer than its inverse.
+FREQUENT = 0.001
 
 
-def _cut_points(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    probs = [i / bins for i in range(1, bins)]
-    return values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probs, SKETCH_ACCURACY).alias("_cuts"),
-    )
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amount: Column,
+                       needed: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
+    """Add ``_before``, the sum of ``amount`` over earlier rows of the group, and ``_total``, over all of it.
 
-
-def _with_bin(values: DataFrame, cuts: DataFrame, keys: Sequence[str], split_rows: int) -> DataFrame:
-    joined = _join(values, cuts, keys)
-    binned = F.when(F.col("_n") <= split_rows, F.lit(0)).otherwise(
-        F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
-    return joined.withColumn("_bin", binned).drop("_cuts")
+    ``order`` tells all rows of a group apart. Ranges of rows for which
+    ``needed(start, end, total)`` is false, given their place in the running
+    total, are left out. Keys must not be null.
+    """
+    keys = list(keys)
+    ranged = settled(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    sums = ranged.groupBy(*keys, "_range").agg(F.sum(amount).alias("_sum"))
+    starts = sums.select(*keys, "_range", "_sum", F.sum("_sum").over(group).alias("_total"),
+                         (F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")).alias("_start"))
+    if needed:
+        starts = starts.where(needed(F.col("_start"), F.col("_start") + F.col("_sum"), F.col("_total")))
+    inside = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(starts.drop("_sum"), [*keys, "_range"])
+            .withColumn("_before", F.col("_start") + F.sum(amount).over(inside) - amount).drop("_range", "_start"))
+
+
+def _valued(df: DataFrame, keys: Sequence[str], value: str) -> Column:
+    present = F.col(value).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present
 
 
-def _bin_offsets(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_bin")
-    return counts.withColumn("_before", F.sum("_c").over(w) - F.col("_c"))
+def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
 
-def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                      probs: Mapping[str, float], bins: int = DEFAULT_BINS,
-                      split_rows: int = SPLIT_ROWS) -> DataFrame:
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     ``probs`` maps output column names to probabilities. Quantile q of n
@@ -73,48 +63,28 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     probability. Rows with a null key form no group.
     """
     keys = list(keys)
-    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    for k in keys:
-        values = values.where(F.col(k).isNotNull())
-    cuts = _cut_points(values, keys, bins)
-    binned = _with_bin(values, cuts, keys, split_rows)
-    offsets = _bin_offsets(binned, keys)
-
-    # Wanted 0-based positions: floor and ceiling of q·(n - 1) per probability.
-    prob_rows = F.array(*[
-        F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
-        for name, p in probs.items()
-    ])
-    targets = (cuts.select(*keys, "_n", F.explode(prob_rows).alias("t"))
-               .select(*keys, "_n", F.col("t.name").alias("_name"),
-                       (F.col("t.p") * (F.col("_n") - 1)).alias("_pos")))
-    targets = targets.select(*keys, "_n", "_name", "_pos",
-                             F.floor("_pos").alias("_lo"), F.ceil("_pos").alias("_hi"))
-    positions = (targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r"))
-                 .distinct())
-    wanted_bins = (_join(positions, offsets, keys)
-                   .where((F.col("_r") >= F.col("_before"))
-                          & (F.col("_r") < F.col("_before") + F.col("_c")))
-                   .select(*keys, "_bin", "_before").distinct())
-
-    w = Window.partitionBy(*keys, "_bin").orderBy("_v")
-    ranked = (binned.join(F.broadcast(wanted_bins) if not keys else wanted_bins, keys + ["_bin"], "inner")
-              .withColumn("_r", F.col("_before") + F.row_number().over(w) - 1)
-              .select(*keys, "_r", "_v"))
-    picked = ranked.join(F.broadcast(positions) if not keys else positions, keys + ["_r"], "left_semi")
-
-    lo = picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    solved = (targets.join(lo, keys + ["_lo"], "left").join(hi, keys + ["_hi"], "left")
-              .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))))
-    return solved.groupBy(*keys).agg(
-        F.first("_n").alias("n_values"),
-        *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs],
-    )
-
-
-def average_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                         bins: int = DEFAULT_BINS, split_rows: int = SPLIT_ROWS) -> DataFrame:
+
+    def places(p: float, total: Column) -> tuple[Column, Column]:
+        return F.floor(F.lit(float(p)) * (total - 1)), F.ceil(F.lit(float(p)) * (total - 1))
+
+    def wanted(start: Column, end: Column, total: Column) -> Column:
+        found = F.lit(False)
+        for p in probs.values():
+            low, high = places(p, total)
+            found = found | ((low < end) & (high >= start))
+        return found
+    rows = df.where(_valued(df, keys, value)).select(*keys, F.col(value).cast("double").alias("_v"))
+    placed = with_running_total(_counted(rows, keys), keys, ["_v"], F.col("_c"), wanted)
+
+    def quantile(p: float) -> Column:
+        low, high = (F.max(F.when((at >= F.col("_before")) & (at < F.col("_before") + F.col("_c")), F.col("_v")))
+                     for at in places(p, F.col("_total")))
+        position = F.lit(float(p)) * (F.max("_total") - 1)
+        return low + (high - low) * (position - F.floor(position))
+    return placed.groupBy(*keys).agg(F.max("_total").alias("n_values"), *(quantile(p).alias(name) for name, p in probs.items())).where("n_values > 0")
+
+
+def average_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Append ``out``: the percentile rank of ``value`` within its group.
 
     The rank is the average 1-based ascending rank among tied values divided
@@ -122,49 +92,19 @@ def average_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: st
     0.25, 0.625, 0.625 and 1 (pandas ``rank(pct=True)``). Rows with a null
     value or key get null. Every input row is returned once.
     """
-    keys = list(keys)
-    valid = F.col(value).isNotNull()
-    for k in keys:
-        valid = valid & F.col(k).isNotNull()
-    marked = df.withColumn("_ok", valid)
-    good = marked.where(F.col("_ok")).drop("_ok").withColumn("_v", F.col(value).cast("double"))
-    bad = marked.where(~F.col("_ok")).drop("_ok").withColumn(out, F.lit(None).cast("double"))
-
-    cuts = _cut_points(good.select(*keys, "_v"), keys, bins)
-    binned = _with_bin(good, cuts, keys, split_rows)
-    offsets = _bin_offsets(binned.select(*keys, "_bin"), keys).select(*keys, "_bin", "_before")
-
-    w = Window.partitionBy(*keys, "_bin").orderBy("_v")
-    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (binned.join(offsets, keys + ["_bin"], "inner")
-              .withColumn("_lo", F.rank().over(w))
-              .withColumn("_hi", F.count(F.lit(1)).over(upto))
-              .withColumn(out, (F.col("_before") + (F.col("_lo") + F.col("_hi")) / 2.0) / F.col("_n"))
-              .drop("_v", "_n", "_bin", "_before", "_lo", "_hi"))
-    return ranked.unionByName(bad)
-
-
-def ordered_positions(df: DataFrame, value: str, tie: str, out: str,
-                      bins: int = DEFAULT_BINS) -> DataFrame:
-    """Append ``out``: the 1-based position of each row ordered by ``value``
-    ascending (nulls last), then ``tie`` ascending.
-
-    A global row number over an unpartitioned window would sort everything in
-    one task. Here rows are cut into value bins at approximate global
-    quantiles; each bin is numbered in its own window partition and offset by
-    the sizes of the bins before it. The cut points and the bin offsets are
-    one row and at most ``bins + 1`` rows, so broadcasting them is bounded.
-    """
-    d = df.withColumn("_v", F.col(value).cast("double"))
-    probs = [i / bins for i in range(1, bins)]
-    cuts = d.agg(F.percentile_approx("_v", probs, SKETCH_ACCURACY).alias("_cuts"))
-    valid = (d.where(F.col("_v").isNotNull()).join(F.broadcast(cuts), F.lit(True), "inner")
-             .withColumn("_bin", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts"))
-    nulls = d.where(F.col("_v").isNull()).withColumn("_bin", F.lit(bins))
-    allrows = valid.unionByName(nulls)
-    counts = allrows.groupBy("_bin").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn("_before", F.sum("_c").over(Window.orderBy("_bin")) - F.col("_c")).drop("_c")
-    w = Window.partitionBy("_bin").orderBy(F.col("_v").asc_nulls_last(), F.col(tie).asc())
-    return (allrows.join(F.broadcast(offsets), "_bin", "inner")
-            .withColumn(out, (F.col("_before") + F.row_number().over(w)).cast("bigint"))
-            .drop("_v", "_bin", "_before"))
+    by = [*keys, "_v"]
+    rows = df.where(_valued(df, keys, value)).withColumn("_v", F.col(value).cast("double"))
+    placed = with_running_total(_counted(rows, keys), keys, ["_v"], F.col("_c"))
+    ranks = placed.select(*by, "_c", ((F.col("_before") + (F.col("_c") + 1) / 2) / F.col("_total")).alias(out))
+    limit = (placed.agg(F.sum("_c")).first()[0] or 0) * FREQUENT
+    frequent = F.broadcast(ranks.where(F.col("_c") > limit))
+    rare = rows.join(frequent, by, "left_anti").join(ranks.where(F.col("_c") <= limit), by)
+    unranked = df.where(~_valued(df, keys, value)).withColumn(out, F.lit(None).cast("double"))
+    columns = [*df.columns, out]
+    return rows.join(frequent, by).select(*columns).unionByName(rare.select(*columns)).unionByName(unranked)
+
+
+def ordered_positions(df: DataFrame, value: str, tie: str, out: str) -> DataFrame:
+    """Append ``out``: the 1-based position of each row ordered by ``value`` ascending (nulls last), then ``tie`` ascending."""
+    placed = with_running_total(df, [], [F.col(value).asc_nulls_last(), F.col(tie).asc()], F.lit(1))
+    return placed.withColumn(out, (F.col("_before") + 1).cast("bigint")).drop("_before", "_total")

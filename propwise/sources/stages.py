@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propwise.sources.workspace import checkpoint_root
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,3 +45,13 @@ def publish(spark: SparkSession, staging: str, path: str) -> None:
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, free of its lineage.
+
+    Needed where later steps depend on how rows were dealt out, which another
+    computation, as after a lost executor, could do differently.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
