@@ -5,14 +5,14 @@ functions, so it stays inside whole-stage code generation.
 """
 
 from propwise.functions.text import norm, strip_unicode, title_case, size_mid, size_num
-from propwise.functions.numbers import safe_div, temperature_bin, temperature_scale, decimal_text
+from propwise.functions.numbers import finite_number, safe_div, temperature_bin, temperature_scale, decimal_text
 from propwise.functions.dates import listing_date, absolute_date, DEFAULT_LISTING_DATE, AS_OF
 from propwise.functions.hashing import split_hash, is_test_row
 from propwise.functions.geo import haversine_m, EARTH_RADIUS_M
 
 __all__ = [
     "norm", "strip_unicode", "title_case", "size_mid", "size_num",
-    "safe_div", "temperature_bin", "temperature_scale", "decimal_text",
+    "finite_number", "safe_div", "temperature_bin", "temperature_scale", "decimal_text",
     "listing_date", "absolute_date", "DEFAULT_LISTING_DATE", "AS_OF",
     "split_hash", "is_test_row", "haversine_m", "EARTH_RADIUS_M",
 ]

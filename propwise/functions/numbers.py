@@ -11,6 +11,12 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
+def finite_number(c: Column) -> Column:
+    """``c`` as a double; null for anything else, as text, NaN, an infinity, or a number with a type letter (``12d``)."""
+    number = F.when(~c.cast("string").rlike(r"[0-9.]\s*[dDfF]\s*$"), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def temperature_bin(t: Column) -> Column:
     """Interval bins: (0, 20] cold, (20, 30] moderate, (30, 40] hot, else null."""
     return (F.when((t > 0) & (t <= 20), "cold")

@@ -83,20 +83,21 @@ def with_neighborhood_rank(serving: DataFrame) -> DataFrame:
                                 "neighborhood_rank")
 
 
-def serving_listings(listings: DataFrame, as_of: _dt.date = AS_OF, rank: bool = True) -> DataFrame:
+def serving_listings(listings: DataFrame, as_of: _dt.date = AS_OF, rank: bool = True, extra=()) -> DataFrame:
     """The serving listing table from raw listings.
 
     ``size_sqft`` is the first number of the size text (``1,200`` gives 1), a
     missing date text becomes the default listing date, and repeated listings
-    stay. With ``rank`` the neighborhood percentile rank is appended.
+    stay. With ``rank`` the neighborhood percentile rank is appended. Columns
+    named in ``extra`` are kept as they are.
     """
     listings = conform_schema(listings)
     base = listings.select(
         "listing_id", "city", "neighborhood", "type", "beds", "baths", "price",
         size_num("size").alias("size_sqft"),
-        listing_date_or_default(F.col("date"), as_of).alias("date"),
+        listing_date_or_default(F.col("date"), as_of).alias("date"), *extra,
     )
-    served = serve_rows(base)
+    served = serve_rows(base, extra)
     if rank:
         served = with_neighborhood_rank(served)
     return served

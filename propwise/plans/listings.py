@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.functions import split_hash
 from propwise.operators import cleaning, market
+from propwise.operators.feeds import merge_feeds
 from propwise.plans.common import serving
 from propwise.sources.csv_files import ingest_listings_csv, read_listings_csv, write_listings_csv
-from propwise.sources.stages import read_stage, write_stage
+from propwise.sources.stages import read_stage, settled, write_stage
 from propwise.sources.tables import Tables
 from propwise.sources.workspace import new_run_dir
 
@@ -30,6 +32,18 @@ def prepare_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_stage(spark, path)
 
 
+def merge_listing_feeds(spark: SparkSession, feeds: Mapping[object, DataFrame], out_dir: str | None = None) -> DataFrame:
+    """Write listing ``feeds`` with different columns as one serving table; returns it as written.
+
+    Fails before anything is written if any feed lacks a required column.
+    Neighborhood ranks are taken over all feeds together.
+    """
+    served = settled(cleaning.serving_listings(merge_feeds(feeds), rank=False, extra=["feed"]))
+    path = os.path.join(out_dir or new_run_dir(spark, "merge_listing_feeds"), "serving_listings")
+    write_stage(cleaning.with_neighborhood_rank(served), path)
+    return read_stage(spark, path)
+
+
 def quarantine_incomplete_listings(spark: SparkSession, tables_dir: str,
                                    out_dir: str | None = None) -> DataFrame:
     """Write quarantined raw rows with reasons and the kept rows; return (listing_id, reason)."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from propwise.functions import finite_number
 from propwise.operators.cleaning import conform_schema
 from propwise.sources.tables import LISTINGS_SCHEMA
 
@@ -62,6 +63,8 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 def _typed(f: T.StructField) -> Column:
     """A text field as its type, null where it doesn't parse; a number may not end in a type letter (``12d``)."""
     c = F.col(f"`{f.name}`")
+    if isinstance(f.dataType, T.DoubleType):
+        return finite_number(c).alias(f.name)
     return F.when(~c.rlike(r"[0-9.]\s*[dDfF]\s*$"), c.try_cast(f.dataType)).alias(f.name)
 
 
