@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import os
 
-from propwise.operators.cleaning import SERVING_COLUMNS, serving_listings, with_neighborhood_rank
+from propwise.operators.cleaning import SERVING_COLUMNS, current_listings, serving_listings, with_neighborhood_rank
 from propwise.operators.enrichment import cleaned_stage, geocoded_stage, remove_outliers
 from propwise.operators.weather import enrich_weather, latest_weather_by_city, weather_observations
 from propwise.sources.stages import read_stage, write_stage
@@ -47,6 +47,12 @@ def serving(spark: SparkSession, tables_dir: str, rank: bool = False) -> DataFra
     return df if rank else df.drop("neighborhood_rank")
 
 
+def current_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest record of each property, where it can be served, with its serving values and ``property_id``."""
+    newest = current_listings(Tables(spark, tables_dir).listings).select("listing_id", "property_id")
+    return serving(spark, tables_dir).join(newest, "listing_id")
+
+
 def latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_weather_by_city(weather_observations(Tables(spark, tables_dir).weather))
 

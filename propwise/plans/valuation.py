@@ -8,8 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.operators import crime, features, geo, model, valuation
-from propwise.plans.common import latest_weather, serving
+from propwise.operators import comparables, crime, features, geo, model, valuation
+from propwise.plans.common import current_serving, latest_weather, serving
 from propwise.sources.stages import read_stage, write_stage
 from propwise.sources.tables import Tables
 from propwise.sources.workspace import new_run_dir
@@ -62,6 +62,11 @@ def valuation_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.select("request_id", *valuation.CONTEXT_COLUMNS)
 
 
+def comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten current listings nearest in size to each request, of its city, neighborhood and type."""
+    return comparables.comparable_listings(Tables(spark, tables_dir).requests, current_serving(spark, tables_dir))
+
+
 def neighborhood_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scorecard per qualifying neighborhood, valued like a request for that place."""
     from propwise.operators.market import neighborhood_stats
