@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from propwise.functions import split_hash
 from propwise.operators import cleaning, market
 from propwise.operators.feeds import merge_feeds
+from propwise.operators.history import price_history
 from propwise.plans.common import serving
 from propwise.sources.csv_files import ingest_listings_csv, read_listings_csv, write_listings_csv
 from propwise.sources.stages import read_stage, settled, write_stage
@@ -67,6 +68,11 @@ def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.upsert_current(empty, listings)
 
 
+def property_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price versions of every property over its scrapes."""
+    return price_history(Tables(spark, tables_dir).listings)
+
+
 def export_listings_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export listings as CSV with a header, then read them back with the declared schema."""
     out = out_dir or new_run_dir(spark, "export_csv")
