@@ -4,46 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-import os
-
 from propwise.operators.cleaning import SERVING_COLUMNS, current_listings, serving_listings, with_neighborhood_rank
 from propwise.operators.enrichment import cleaned_stage, geocoded_stage, remove_outliers
 from propwise.operators.weather import enrich_weather, latest_weather_by_city, weather_observations
-from propwise.sources.stages import read_stage, write_stage
+from propwise.sources.stages import built_once, settled
 from propwise.sources.tables import Tables, table_path
-from propwise.sources.workspace import new_run_dir
-
-_SERVING_TABLES: dict[tuple, str] = {}
-
 
-def _signature(spark: SparkSession, path: str) -> tuple:
-    """Length and modification time of a table folder or file, via the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    return (fs.getContentSummary(p).getLength(), st.getModificationTime())
+def _inputs(tables_dir: str, *names: str) -> list[str]:
+    return [table_path(tables_dir, n) for n in names]
 
 
 def serving(spark: SparkSession, tables_dir: str, rank: bool = False) -> DataFrame:
     """The serving listing table of ``tables_dir``.
 
-    It is built once per application and input version and written as a
-    stage table; every dashboard, valuation and advisor job then reads that
-    table instead of re-deriving it from the raw listings.
+    It is built once for each state of the listings; every dashboard, valuation
+    and advisor job then reads that table instead of re-deriving it.
     """
-    listings_path = table_path(tables_dir, "listings_raw")
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _signature(spark, listings_path))
-    if key not in _SERVING_TABLES:
-        run = new_run_dir(spark, "serving_listings")
-        base_path, path = os.path.join(run, "serving_base"), os.path.join(run, "serving_listings")
-        # The parsed rows are written first so the rank's several passes read
-        # them instead of re-parsing the raw text each time.
-        write_stage(serving_listings(Tables(spark, tables_dir).listings, rank=False), base_path)
-        ranked = with_neighborhood_rank(read_stage(spark, base_path))
-        write_stage(ranked.select(*SERVING_COLUMNS), path)
-        _SERVING_TABLES[key] = path
-    df = read_stage(spark, _SERVING_TABLES[key])
+    def build(folder: str) -> None:
+        # The parsed rows are stored first so that ranking reads them instead of parsing the raw text several times.
+        parsed = settled(serving_listings(Tables(spark, tables_dir).listings, rank=False))
+        with_neighborhood_rank(parsed).select(*SERVING_COLUMNS).write.parquet(folder)
+    df = spark.read.parquet(built_once(spark, "serving_listings", _inputs(tables_dir, "listings_raw"), build))
     return df if rank else df.drop("neighborhood_rank")
 
 
@@ -62,17 +43,9 @@ def weather_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_weather(t.listings, latest_weather(spark, tables_dir))
 
 
-_ENRICHED_TABLES: dict[tuple, str] = {}
-
-
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The geocoded listing stage of ``tables_dir``, built once per application and input version."""
-    listings_path = table_path(tables_dir, "listings_raw")
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _signature(spark, listings_path))
-    if key not in _ENRICHED_TABLES:
-        t = Tables(spark, tables_dir)
-        cleaned = cleaned_stage(weather_merged(spark, tables_dir))
-        path = os.path.join(new_run_dir(spark, "enriched_listings"), "geocoded")
-        write_stage(geocoded_stage(remove_outliers(cleaned), t.gazetteer), path)
-        _ENRICHED_TABLES[key] = path
-    return read_stage(spark, _ENRICHED_TABLES[key])
+    """The geocoded listing stage of ``tables_dir``, built once for each state of its input tables."""
+    def build(folder: str) -> None:
+        cleaned = settled(cleaned_stage(weather_merged(spark, tables_dir)))
+        geocoded_stage(remove_outliers(cleaned), Tables(spark, tables_dir).gazetteer).write.parquet(folder)
+    return spark.read.parquet(built_once(spark, "enriched_listings", _inputs(tables_dir, "listings_raw", "weather_raw", "gazetteer"), build))

@@ -8,10 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.operators import comparables, crime, features, geo, model, valuation
+from propwise.operators import accuracy, comparables, crime, features, geo, model, valuation
 from propwise.plans.common import current_serving, latest_weather, serving
-from propwise.sources.stages import read_stage, write_stage
-from propwise.sources.tables import Tables
+from propwise.sources.stages import built_once, read_stage, settled, write_stage
+from propwise.sources.tables import Tables, table_path
 from propwise.sources.workspace import new_run_dir
 
 VALUE_COLUMNS = ["base_price", "final_price", "final_price_per_sqft", "base_value",
@@ -36,21 +36,20 @@ def amenity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.amenity_scores(locs, pairs)
 
 
-def lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    t = Tables(spark, tables_dir)
-    return valuation.context_lookups(
-        serving(spark, tables_dir, rank=True), crime.crime_scores(t.news), crime.news_cities(t.news),
-        amenity_scores(spark, tables_dir), latest_weather(spark, tables_dir))
+LOOKUP_TABLES = ["listings_raw", "weather_raw", "news_articles", "gazetteer", "pois"]
 
 
-def write_lookups(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Write the context lookups as stage tables and return them read back."""
-    out = {}
-    for name, df in lookups(spark, tables_dir).items():
-        path = os.path.join(out_dir, name)
-        write_stage(df, path)
-        out[name] = read_stage(spark, path)
-    return out
+def lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """What requests are valued against, per place: built once for each state of the input tables."""
+    def build(folder: str) -> None:
+        t = Tables(spark, tables_dir)
+        made = valuation.context_lookups(
+            serving(spark, tables_dir, rank=True), crime.crime_scores(t.news), crime.news_cities(t.news),
+            amenity_scores(spark, tables_dir), latest_weather(spark, tables_dir))
+        for name, df in made.items():
+            df.write.parquet(os.path.join(folder, name))
+    folder = built_once(spark, "place_context", [table_path(tables_dir, n) for n in LOOKUP_TABLES], build)
+    return {name: spark.read.parquet(os.path.join(folder, name)) for name in valuation.LOOKUPS}
 
 
 def _context(spark: SparkSession, tables_dir: str, requests: DataFrame, lk=None) -> DataFrame:
@@ -94,6 +93,10 @@ def encode_listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.encode_listing_features(features.model_rows(serving(spark, tables_dir, rank=True)))
 
 
+def model_paths(folder: str) -> dict[str, str]:
+    return {"model": os.path.join(folder, "price_model"), "metrics": os.path.join(folder, "model_metrics"), "rows": os.path.join(folder, "model_rows")}
+
+
 def train_model(spark: SparkSession, tables_dir: str, out_dir: str, num_trees: int = model.NUM_TREES,
                 max_depth: int = model.MAX_DEPTH) -> dict[str, str]:
     """Fit the forest with its encoders, save it, and write the metrics table.
@@ -101,26 +104,19 @@ def train_model(spark: SparkSession, tables_dir: str, out_dir: str, num_trees: i
     The model rows are written as a stage first: training makes many passes
     over them, and reading a stage keeps those passes off the raw tables.
     """
-    rows_path = os.path.join(out_dir, "model_rows")
-    write_stage(features.model_rows(serving(spark, tables_dir, rank=True)), rows_path)
-    rows = read_stage(spark, rows_path)
+    paths = model_paths(out_dir)
+    write_stage(features.model_rows(serving(spark, tables_dir, rank=True)), paths["rows"])
+    rows = read_stage(spark, paths["rows"])
     fitted = model.fit_price_model(rows, num_trees=num_trees, max_depth=max_depth)
-    model_path = os.path.join(out_dir, "price_model")
-    fitted.write().overwrite().save(model_path)
-    metrics_path = os.path.join(out_dir, "model_metrics")
-    write_stage(model.evaluate(fitted, rows), metrics_path)
-    return {"model": model_path, "metrics": metrics_path, "rows": rows_path}
-
-
-_TRAINED: dict[tuple, dict[str, str]] = {}
+    fitted.write().overwrite().save(paths["model"])
+    write_stage(model.evaluate(fitted, rows), paths["metrics"])
+    return paths
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    """Paths of the model trained on ``tables_dir``; trained once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    if key not in _TRAINED:
-        _TRAINED[key] = train_model(spark, tables_dir, new_run_dir(spark, "price_model"))
-    return _TRAINED[key]
+    """Paths of the model trained on the present listings; later applications load it instead of training."""
+    folder = built_once(spark, "price_model", [table_path(tables_dir, "listings_raw")], lambda out: train_model(spark, tables_dir, out))
+    return model_paths(folder)
 
 
 def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,11 +125,7 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _priced(spark: SparkSession, tables_dir: str, ctx: DataFrame, fitted: PipelineModel | None = None) -> DataFrame:
     fitted = fitted or PipelineModel.load(trained_model(spark, tables_dir)["model"])
-    inputs = valuation.model_inputs(ctx)
-    with_rank = inputs.where(F.col("neighborhood_rank").isNotNull())
-    no_rank = inputs.where(F.col("neighborhood_rank").isNull()).withColumn(
-        "base_price", F.lit(None).cast("double"))
-    return model.predict(fitted, with_rank).unionByName(no_rank)
+    return model.predict(fitted, valuation.model_inputs(ctx))
 
 
 def predict_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,3 +148,28 @@ def value_properties(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = os.path.join(out, "valuations")
     write_stage(value_requests(spark, tables_dir, Tables(spark, tables_dir).requests), path)
     return read_stage(spark, path)
+
+
+def valuation_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valuations against the first later sale of each valued property.
+
+    Writes the outcomes and, as ``accuracy``, R² and mean absolute error overall
+    (null city) and per city. Only requests with a sale are valued.
+    """
+    out = out_dir or new_run_dir(spark, "valuation_accuracy")
+    requests = Tables(spark, tables_dir).requests
+    sold = settled(accuracy.first_sales(requests, Tables(spark, tables_dir).sales))
+    valued = value_requests(spark, tables_dir, requests.join(sold, "request_id", "left_semi")).select("request_id", "final_price")
+    write_stage(accuracy.with_errors(sold.join(valued, "request_id")), os.path.join(out, "outcomes"))
+    outcomes = read_stage(spark, os.path.join(out, "outcomes"))
+    write_stage(accuracy.accuracy(outcomes), os.path.join(out, "accuracy"))
+    return outcomes
+
+
+def appraise_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Value every current listing with the saved model and write the appraisals, marking those priced well below their value."""
+    listed = current_serving(spark, tables_dir).withColumn("amenities", F.lit(None).cast("array<string>"))
+    priced = valuation.adjust_valuation(_priced(spark, tables_dir, _context(spark, tables_dir, listed)))
+    path = os.path.join(out_dir or new_run_dir(spark, "appraise_listings"), "appraisals")
+    write_stage(valuation.appraisals(priced), path)
+    return read_stage(spark, path)

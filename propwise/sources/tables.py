@@ -76,6 +76,13 @@ QUESTIONS_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+SALES_SCHEMA = T.StructType([
+    T.StructField("sale_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("sale_price", T.DoubleType()),
+    T.StructField("sold_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "listings_raw": LISTINGS_SCHEMA,
     "weather_raw": WEATHER_SCHEMA,
@@ -84,6 +91,7 @@ SCHEMAS = {
     "pois": POIS_SCHEMA,
     "valuation_requests": REQUESTS_SCHEMA,
     "questions": QUESTIONS_SCHEMA,
+    "property_sales": SALES_SCHEMA,
 }
 
 
@@ -136,6 +144,10 @@ class Tables:
     def requests(self) -> DataFrame:
         return self.read("valuation_requests")
 
+    @property
+    def sales(self) -> DataFrame:
+        return self.read("property_sales")
+
     @property
     def questions(self) -> DataFrame:
         return self.read("questions")

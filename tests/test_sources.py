@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from propwise.operators.cleaning import MissingColumnsError
 from propwise.sources.csv_files import ingest_listings_csv, read_listings_csv, write_listings_csv
-from propwise.sources.stages import read_stage, write_stage
+from propwise.sources.stages import built_once, current_version, old_versions, read_stage, write_stage
 from propwise.sources.tables import LISTINGS_SCHEMA, read_table
 
 
@@ -77,3 +77,32 @@ def test_partitioned_stage_keeps_blank_and_null_text(spark):
     rows = [(1, ""), (2, None), (3, "Puram"), (4, "007")]
     write_stage(spark.createDataFrame(rows, "id long, city string"), path, partition_by=["city"])
     assert sorted(map(tuple, read_stage(spark, path).select("id", "city").collect())) == rows
+
+
+def test_readers_find_whole_stages(spark, tmp_path):
+    """A failed write leaves the current version, and a reader of the old one isn't disturbed."""
+    path = str(tmp_path / "stage")
+    with pytest.raises(FileNotFoundError):
+        read_stage(spark, path)
+    write_stage(spark.range(3), path)
+    before = read_stage(spark, path)
+    with pytest.raises(Exception, match="made up"):
+        write_stage(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("made up"))).otherwise(F.lit(1)).alias("id")), path)
+    assert read_stage(spark, path).count() == 3
+    write_stage(spark.range(5), path)
+    assert (before.count(), read_stage(spark, path).count()) == (3, 5)
+    assert len(old_versions(spark, path)) == 2 and current_version(spark, path) not in old_versions(spark, path)
+
+
+def test_builds_follow_their_inputs(spark, tmp_path):
+    """Stored results are found again until an input is written anew, in another session as well."""
+    source, built = str(tmp_path / "in"), []
+
+    def build(folder):
+        built.append(folder)
+        spark.range(len(built)).write.parquet(folder)
+    spark.range(3).write.parquet(source)
+    first = built_once(spark, "made_up", [source], build)
+    assert built_once(spark.newSession(), "made_up", [source], build) == first and built == [first]
+    spark.range(4).write.mode("overwrite").parquet(source)
+    assert built_once(spark, "made_up", [source], build) == built[1] != first
