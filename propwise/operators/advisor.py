@@ -20,27 +20,30 @@ def classify_questions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", F.coalesce(intent, F.lit("other")).alias("intent"))
 
 
+#: Letters of a city name that questions are searched for before the whole name is.
+HEAD = 4
+
+
 def match_city_mentions(questions: DataFrame, serving: DataFrame) -> DataFrame:
     """The known city each question mentions; the one listed first wins.
 
-    Known cities are one row per city with its first listing id. Every question
-    is cut into its substrings of the lengths city names have, and those are
-    equi-joined to the names, so neither side has to fit in memory. A blank
-    city name is part of every text.
+    Known cities are one row per city with its first listing id. The different
+    sequences of ``HEAD`` letters of each question are joined to the first letters
+    of the names, and only questions and cities that meet there are compared
+    in full, so neither side has to fit in memory. A blank city name is part of every text.
     """
-    cities = (serving.where(F.col("city").isNotNull()).groupBy("city")
-              .agg(F.min("listing_id").alias("_first")))
-    cities = cities.select(F.col("city").alias("_city"), F.lower("city").alias("_lc"), "_first")
-    lengths = cities.agg(F.collect_set(F.length("_lc")).alias("_lengths"))
+    cities = (serving.where(F.col("city").isNotNull()).groupBy(F.col("city").alias("_city"))
+              .agg(F.min("listing_id").alias("_first")).withColumn("_lc", F.lower("_city")).withColumn("_head", F.substring("_lc", 1, HEAD)))
+    # One row: which lengths the names' heads have.
+    lengths = cities.agg(F.collect_set(F.length("_head")).alias("_lengths"))
     q = questions.select("question_id", F.lower(F.col("text")).alias("_t"))
-    # One row: the distinct lengths of names.
-    subs = (q.where(F.col("_t").isNotNull()).join(F.broadcast(lengths)).withColumn("_len", F.explode("_lengths"))
-            .where(F.length("_t") >= F.col("_len"))
-            .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_t") - F.col("_len") + 1)))
-            .select("question_id", F.expr("substring(_t, _pos, _len)").alias("_lc")).distinct())
-    found = subs.join(cities, "_lc", "inner").select("question_id", "_city", "_first")
-    return (q.select("question_id").join(found, "question_id", "left").groupBy("question_id")
-            .agg(F.min_by(F.col("_city"), F.col("_first")).alias("city")))
+    parts = [F.when(F.array_contains("_lengths", n), F.regexp_extract_all("_t", F.lit(f"(?s)(?=(.{{{n}}}))"), 1)).otherwise(F.array())
+             for n in range(HEAD + 1)]
+    heads = (q.where(F.col("_t").isNotNull()).join(F.broadcast(lengths))
+             .select("question_id", F.explode(F.array_distinct(F.flatten(F.array(*parts)))).alias("_head")))
+    met = heads.join(cities, "_head").select("question_id", "_city", "_lc", "_first")
+    found = met.join(q, "question_id").where(F.col("_t").contains(F.col("_lc"))).groupBy("question_id").agg(F.min_by("_city", "_first").alias("city"))
+    return q.select("question_id").join(found, "question_id", "left")
 
 
 def _money(c):

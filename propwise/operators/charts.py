@@ -1,4 +1,7 @@
-"""Chart statistics as tables: equal-width histograms and Gaussian kernel densities."""
+"""Chart statistics as tables: equal-width histograms and Gaussian kernel densities.
+
+A chart has few series. Their statistics, one row each, are broadcast, so values stay where they are.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +31,7 @@ def histograms(series: DataFrame) -> DataFrame:
     st = st.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_k"))
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.col("_k"), F.floor((F.col("v") - F.col("_lo")) / F.col("_w")).cast("int") + 1))
-    counts = (v.join(st, "series", "inner").withColumn("bin", b.cast("int"))
+    counts = (v.join(F.broadcast(st), "series", "inner").withColumn("bin", b.cast("int"))
               .groupBy("series", "bin").agg(F.count(F.lit(1)).alias("n")))
     grid = st.select("series", "_lo", "_hi", "_w", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("bin"))
     lower = F.col("_lo") + (F.col("bin") - 1) * F.col("_w")
@@ -53,7 +56,7 @@ def density_curves(series: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2)))
     st = st.withColumn("_step", (F.col("_hi") - F.col("_lo")) / (points - 1))
     grouped = v.groupBy("series", "v").agg(F.count(F.lit(1)).alias("_m"))
-    j = grouped.join(st, "series", "inner")
+    j = grouped.join(F.broadcast(st), "series", "inner")
     reach = F.lit(KERNEL_REACH) * F.col("_h")
     first = F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("_lo")) / F.col("_step")).cast("int"))
     last = F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("_lo")) / F.col("_step")).cast("int"))

@@ -1,6 +1,6 @@
 """Approximate variants for very large listing tables.
 
-They use mergeable sketches (``percentile_approx``, HyperLogLog++) with
+They use mergeable sketches (``percentile_approx``, theta sketches) with
 bounded memory per group instead of exact order statistics.
 """
 
@@ -34,27 +34,13 @@ def approx_neighborhood_stats(spark: SparkSession, tables_dir: str) -> DataFrame
     return g.where(F.col("n_listings") > MIN_LISTINGS)
 
 
-# Below this estimate the count is made exact; HyperLogLog's small-range
-# estimate can be off by one when two values share a register.
-EXACT_BELOW = 100
+#: Binary logarithm of the hashes a theta sketch keeps: it is exact up to 16,384
+#: different values, and off by 0.8% (one standard deviation) beyond.
+SKETCH_SIZE = 14
 
 
 def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings and an estimate of distinct neighborhoods per city.
-
-    The estimate is HyperLogLog++ (1% relative standard deviation, a fixed
-    sketch per city). Cities whose estimate is small are counted exactly
-    from their distinct (city, neighborhood) pairs, which are few by
-    definition.
-    """
-    s = serving(spark, tables_dir).where(F.col("city").isNotNull())
-    est = s.groupBy("city").agg(F.count(F.lit(1)).alias("n_listings"),
-                                F.approx_count_distinct("neighborhood", 0.01).alias("_hll"))
-    small = est.where(F.col("_hll") < EXACT_BELOW).select("city")
-    exact = (s.where(F.col("neighborhood").isNotNull()).join(small, "city", "left_semi")
-             .select("city", "neighborhood").distinct()
-             .groupBy("city").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "city", "left")
-            .select("city", "n_listings",
-                    F.when(F.col("_hll") < EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_hll")).cast("bigint").alias("approx_neighborhoods")))
+    """Listings and an estimate of distinct neighborhoods per city, from sketches that merge across tasks."""
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("neighborhood", SKETCH_SIZE))
+    return (serving(spark, tables_dir).where(F.col("city").isNotNull()).groupBy("city")
+            .agg(F.count(F.lit(1)).alias("n_listings"), F.coalesce(estimate, F.lit(0)).cast("bigint").alias("approx_neighborhoods")))

@@ -35,7 +35,10 @@ def current_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_weather_by_city(weather_observations(Tables(spark, tables_dir).weather))
+    """Each city's current weather. It is stored, so its small size is known before listings are joined to it."""
+    def build(folder: str) -> None:
+        latest_weather_by_city(weather_observations(Tables(spark, tables_dir).weather)).write.parquet(folder)
+    return spark.read.parquet(built_once(spark, "latest_weather", _inputs(tables_dir, "weather_raw"), build))
 
 
 def weather_merged(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from propwise.functions import size_mid
 from propwise.operators import charts, market, profile
 from propwise.operators.enrichment import is_land
-from propwise.plans.common import enriched, serving, weather_merged
+from propwise.operators.outliers import PASSES, iqr_passes, with_outlier_columns
+from propwise.plans.common import serving, weather_merged
+from propwise.sources.stages import settled
 from propwise.sources.tables import Tables
 
 
@@ -63,9 +65,11 @@ def metric_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sizes = Tables(spark, tables_dir).listings.select(
-        F.lit("size_sqft").alias("series"), size_mid("size").alias("v"))
-    land = (enriched(spark, tables_dir).where(is_land(F.col("type")))
+    """Sizes of all listings, and price per sqft of the land plots that aren't outliers."""
+    listings = Tables(spark, tables_dir).listings
+    sizes = listings.select(F.lit("size_sqft").alias("series"), size_mid("size").alias("v"))
+    kept, _ = iqr_passes(settled(with_outlier_columns(listings).select("type", *PASSES)))
+    land = (kept.where(is_land(F.col("type")))
             .select(F.lit("land_price_per_sqft").alias("series"), F.col("price_per_sqft").alias("v")))
     return sizes.unionByName(land)
 
