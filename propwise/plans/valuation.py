@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +107,7 @@ def train_model(spark: SparkSession, tables_dir: str, out_dir: str, num_trees: i
     write_stage(features.model_rows(serving(spark, tables_dir, rank=True)), paths["rows"])
     rows = read_stage(spark, paths["rows"])
     fitted = model.fit_price_model(rows, num_trees=num_trees, max_depth=max_depth)
-    fitted.write().overwrite().save(paths["model"])
+    fitted.save(paths["model"])
     write_stage(model.evaluate(fitted, rows), paths["metrics"])
     return paths
 
@@ -123,8 +122,8 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stage(spark, trained_model(spark, tables_dir)["metrics"])
 
 
-def _priced(spark: SparkSession, tables_dir: str, ctx: DataFrame, fitted: PipelineModel | None = None) -> DataFrame:
-    fitted = fitted or PipelineModel.load(trained_model(spark, tables_dir)["model"])
+def _priced(spark: SparkSession, tables_dir: str, ctx: DataFrame, fitted: model.PriceModel | None = None) -> DataFrame:
+    fitted = fitted or model.load_price_model(spark, trained_model(spark, tables_dir)["model"])
     return model.predict(fitted, valuation.model_inputs(ctx))
 
 
@@ -134,7 +133,7 @@ def predict_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_requests(spark: SparkSession, tables_dir: str, requests: DataFrame, lk=None,
-                   fitted: PipelineModel | None = None) -> DataFrame:
+                   fitted: model.PriceModel | None = None) -> DataFrame:
     """Context, model base price and adjusted valuation of a request table."""
     ctx = _context(spark, tables_dir, requests, lk)
     priced = _priced(spark, tables_dir, ctx, fitted)

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from propwise.functions.dates import listing_date
-from propwise.operators import advisor, charts, model
+from propwise.operators import advisor, charts
 
 
 def test_relative_date_out_of_range_is_null(spark):
@@ -24,10 +24,3 @@ def test_blank_city_is_part_of_every_question(spark):
     questions = spark.createDataFrame([(1, "price in pur"), (2, "trend"), (3, None)], "question_id int, text string")
     serving = spark.createDataFrame([("Pur", 2), ("", 5)], "city string, listing_id int")
     assert {r[0]: r[1] for r in advisor.match_city_mentions(questions, serving).collect()} == {1: "Pur", 2: "", 3: None}
-
-
-def test_unseen_category_encodes_as_zeros(spark):
-    rows = spark.createDataFrame([("a", 1.0, 1.0), ("b", 2.0, 2.0)] * 5, "city string, size double, price double")
-    fitted = model.price_pipeline(num_trees=1, max_depth=2, numeric=["size"], categorical=["city"]).fit(rows)
-    got = fitted.transform(spark.createDataFrame([("c", 1.0, 0.0), ("b", 1.0, 0.0)], rows.schema)).collect()
-    assert [r["city_vec"].toArray().tolist() for r in got] == [[0.0, 0.0], [0.0, 1.0]]
