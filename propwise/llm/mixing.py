@@ -1,8 +1,8 @@
 """Mix sources to target weights, cut at each source's exact word budget.
 
 Documents get hash-random keys. Within a source they are ordered by key, in
-buckets of hash values that spread any source evenly over tasks; sums per
-bucket give every document the number of words before it. A source's target is
+ranges of keys that spread any source evenly over tasks; sums per
+range give every document the number of words before it. A source's target is
 taken as whole epochs plus the documents up to the remaining budget; the
 document at the cut gives only the words still missing.
 """
@@ -44,14 +44,15 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float, key: Col
 
     ``weights`` has one row (source, weight) per source; null is a source like
     any other. ``key`` gives 64-bit hashes that differ between documents; equal
-    inputs give equal mixes. ``taken`` counts the words that the mix takes of a
+    inputs give equal mixes, however many tasks there are. ``taken`` counts the words that the mix takes of a
     document, repeats included; documents without words give none. An empty
     table gives an empty mix.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    keyed = documents.withColumns({"_key": key, "_group": group, "_bucket": F.pmod(F.shiftright(key, 20), F.lit(buckets))})
+    keyed = documents.withColumns({"_key": F.shiftrightunsigned(key, 1), "_group": group,
+                                   "_bucket": F.floor(F.shiftrightunsigned(key, 40) * (buckets / float(1 << 24)))})
     sums = settled(keyed.groupBy("source", "_group", "_bucket").agg(F.sum("size").alias("_words")))
     totals = sums.groupBy("source", "_group").agg(F.sum("_words").alias("source_size"))
     totals = settled(totals.alias("t").join(weights.alias("w"), F.col("t.source").eqNullSafe(F.col("w.source")))
