@@ -37,6 +37,8 @@ MOST_MATCHES = 4
 PER_MATCH = 50
 #: N-grams in more documents than this have their documents' bits compared before a pair is made; for others that costs more than it saves.
 FEW_DOCUMENTS = 16
+#: N-grams counted in more documents than this aren't gathered in one task to see which of those are of similar size.
+MANY_DOCUMENTS = 1000
 #: Bits, in parts of 32,768, of the filter that tells tasks which documents to compare.
 FILTER_PARTS = 256
 #: Documents whose n-grams are made at once.
@@ -117,6 +119,8 @@ def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarr
                 at = np.searchsorted(frequent, grams)
                 common = (frequent[np.minimum(at, len(frequent) - 1)] == grams) if len(frequent) else np.zeros(n, bool)
                 often = np.flatnonzero(common)
+                many = np.zeros(n, bool)
+                many[often] = counts[at[often]] > MANY_DOCUMENTS
                 often = often[np.argsort(counts[at[often]], kind="stable")]
                 order = np.concatenate([np.flatnonzero(~common), often])
                 shortest = n - -(-percent * n // 100) + 1
@@ -124,13 +128,13 @@ def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarr
                 matches = min(max(min(MOST_MATCHES, len(str(cost))), 1 + shortest // PER_MATCH), n)
                 order = order[:shortest + matches - 1]
                 k = len(order)
-                parts.append((grams[order].view(np.int64), np.full(k, doc_id), np.full(k, n), np.full(k, matches), np.arange(k), common[order]))
+                parts.append((grams[order].view(np.int64), np.full(k, doc_id), np.full(k, n), np.full(k, matches), np.arange(k), many[order]))
             if parts:
                 columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
                 types = (np.int64, np.int64, np.int32, np.int32, np.int32, bool)
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, types, strict=True)],
-                                                 names=["gram", "id", "n", "matches", "pos", "common"])
-    return documents.mapInArrow(run, "gram long, id long, n int, matches int, pos int, common boolean")
+                                                 names=["gram", "id", "n", "matches", "pos", "many"])
+    return documents.mapInArrow(run, "gram long, id long, n int, matches int, pos int, many boolean")
 
 
 def _could_link(a: str, b: str, percent: int, matches: str):
@@ -197,10 +201,11 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     several = rows.filter("n > 0 and id is not null").groupBy("id").agg((F.min("key") != F.max("key")).alias("several")).filter("several").select("id")
     moved = copies.join(several, "id", "left_anti")
 
-    # N-grams in one document only link nothing. Frequent ones are in several, so they needn't be gathered to be counted.
-    alone = Window.partitionBy("gram", F.when(F.col("common"), F.col("id")))
-    shared = (_prefixes(documents, width, percent, frequent, counts)
-              .withColumn("sharing", F.count("*").over(alone)).filter("common or sharing > 1"))
+    # An n-gram links a document only to others of similar size, and if there are any, the next smaller or larger one is.
+    # Frequent n-grams needn't be gathered for that.
+    by_size = Window.partitionBy("gram", F.when(F.col("many"), F.col("id"))).orderBy("n")
+    similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    shared = _prefixes(documents, width, percent, frequent, counts).withColumn("similar", similar).filter("many or similar")
     shared = settled(shared.join(moved, "id", "left")
                      .select("gram", F.coalesce("first", "id").alias("id"), "n", "matches", "pos"))
 
@@ -221,7 +226,8 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     main = sizes.groupBy("gram").agg(F.max(F.struct("count", "c")).alias("m"), F.count("*").alias("k"), F.sum("count").alias("documents"))
     main = main.filter("k > 1").select("gram", F.col("m.c").alias("main"), "documents")
     parities = rows.filter("n > 0").select("id", "parities").distinct()
-    mixed_grams = labelled.join(main, "gram")
+    # Both uses below read one shuffle of these rows, as they filter them alike.
+    mixed_grams = labelled.filter("id is not null and c is not null").join(main, "gram")
     level = "least(a.matches, b.matches)"
     beyond = " and ".join(f"{s}.pos < {s}.n - ceil({percent} * {s}.n / 100.0D - 1e-9) + {level}" for s in "ab")
 
