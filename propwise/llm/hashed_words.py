@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 _BLANK = re.compile(rb"[\x20\x09-\x0d]")
 _BASE = 0x9E3779B97F4A7C15
 _IS_BLANK = np.zeros(256, bool)
@@ -55,7 +55,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and where each text's words begin.
 
     The second array has one more entry than there are texts. Texts are joined
-    and taken in blocks of about a megabyte cut at blanks, which bounds memory
+    and taken in blocks of about half a megabyte cut at blanks, which bounds memory
     for very long texts.
     """
     data = b"\n".join(texts)

@@ -18,7 +18,7 @@ differ too much.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def _set_key(grams: np.ndarray) -> bytes:
     return (grams.sum(dtype=np.uint64).tobytes() + mixed(grams).sum(dtype=np.uint64).tobytes()) if len(grams) else b""
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Smaller batches, since each document becomes many rows."""
     for batch in batches:
         for at in range(0, batch.num_rows, _SLICE):
@@ -77,11 +77,19 @@ def _parities(grams: np.ndarray) -> np.ndarray:
 
 def _first_copies(batch: pa.RecordBatch, width: int, seen: set[bytes]) -> Iterator[tuple[int, np.ndarray, bytes, bool]]:
     """(doc_id, set, key, whether the task sees the set for the first time in a row with doc_id)."""
-    for doc_id, grams in zip(batch.column(0).to_pylist(), _sets(texts_of(batch.column(1)), width), strict=True):
-        key = _set_key(grams)
-        yield doc_id, grams, key, doc_id is not None and key not in seen
-        if doc_id is not None:
-            seen.add(key)
+    for part in _sliced([batch]):
+        for doc_id, grams in zip(part.column(0).to_pylist(), _sets(texts_of(part.column(1)), width), strict=True):
+            key = _set_key(grams)
+            yield doc_id, grams, key, doc_id is not None and key not in seen
+            if doc_id is not None:
+                seen.add(key)
+
+
+def _repeated(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur more than once, and how often; sorts ``grams`` in place."""
+    grams.sort()
+    runs = np.flatnonzero(np.diff(np.pad(grams[1:] == grams[:-1], 1))).reshape(-1, 2)
+    return grams[runs[:, 0]], runs[:, 1] - runs[:, 0] + 1
 
 
 def _survey(documents: DataFrame, width: int) -> DataFrame:
@@ -97,8 +105,9 @@ def _survey(documents: DataFrame, width: int) -> DataFrame:
                 parities.append(_parities(grams))
                 if first:
                     new.append(grams)
-            grams, counts = np.unique(np.concatenate(new), return_counts=True)
-            grams, counts = grams[counts > 1], counts[counts > 1]
+            joined = np.concatenate(new)
+            new.clear()
+            grams, counts = _repeated(joined)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*ids, *grams.view(np.int64).tolist()], pa.int64()), pa.array([*sizes, *counts.tolist()], pa.int64()),
                  pa.array([*keys, *[None] * len(grams)], pa.binary()), pa.array([*parities, *[None] * len(grams)], pa.list_(pa.int64()))],
