@@ -213,6 +213,59 @@ SELECT city, neighborhood, mx AS metric_x, my AS metric_y, count(x) AS n, avg(x)
        THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
 FROM b GROUP BY 1, 2, 3, 4"""
 
+# Three passes, each with quartiles of the rows that the one before kept.
+IQR_OUTLIER_FILTER = f"""
+WITH sized AS (
+  SELECT listing_id, price, size, price / NULLIF(size, 0) AS price_per_sqft
+  FROM (SELECT listing_id, price, {_size_num('size')} AS size FROM listings_raw)),
+q1 AS (SELECT quantile_cont(price, 0.25) AS a, quantile_cont(price, 0.75) AS b FROM sized),
+p1 AS (SELECT sized.* FROM sized, q1 WHERE price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+q2 AS (SELECT quantile_cont(size, 0.25) AS a, quantile_cont(size, 0.75) AS b FROM p1),
+p2 AS (SELECT p1.* FROM p1, q2 WHERE size BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+q3 AS (SELECT quantile_cont(price_per_sqft, 0.25) AS a, quantile_cont(price_per_sqft, 0.75) AS b FROM p2)
+SELECT p2.* FROM p2, q3 WHERE price_per_sqft BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)"""
+
+COMPARABLE_LISTINGS = f"""
+WITH {SERVING_ROWS},
+newest AS (
+  SELECT listing_id, property_id FROM listings_raw WHERE property_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY scraped_at DESC, listing_id DESC) = 1)
+SELECT r.request_id, row_number() OVER w AS position, s.listing_id, n.property_id, s.beds, s.baths, s.size_sqft, s.price, s.price_per_sqft
+FROM valuation_requests r
+JOIN serving s ON {_norm('s.city')} = {_norm('r.city')} AND {_norm('s.neighborhood')} = {_norm('r.neighborhood')} AND lower(s.type) = lower(r.type)
+JOIN newest n ON n.listing_id = s.listing_id
+WINDOW w AS (PARTITION BY r.request_id ORDER BY abs(s.size_sqft - r.size_sqft), s.listing_id)
+QUALIFY row_number() OVER w <= 10"""
+
+# A price that differs from the one before starts a version; so does a property's first scrape.
+PROPERTY_PRICE_HISTORY = """
+WITH scrapes AS (
+  SELECT property_id, scraped_at, price FROM listings_raw WHERE property_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY property_id, scraped_at ORDER BY listing_id DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR price IS DISTINCT FROM lag(price) OVER w AS starts
+  FROM scrapes WINDOW w AS (PARTITION BY property_id ORDER BY scraped_at)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY property_id ORDER BY scraped_at) AS version FROM marked),
+versions AS (
+  SELECT property_id, version, any_value(price) AS price, min(scraped_at) AS valid_from, count(*) AS n_scrapes
+  FROM numbered GROUP BY property_id, version)
+SELECT *, lead(valid_from) OVER w AS valid_to, price / NULLIF(lag(price) OVER w, 0) AS price_ratio
+FROM versions WINDOW w AS (PARTITION BY property_id ORDER BY version)"""
+
+STALE_LISTINGS = f"""
+WITH newest AS (
+  SELECT *, {_norm('city')} AS place FROM listings_raw WHERE property_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY scraped_at DESC, listing_id DESC) = 1)
+SELECT place AS city, row_number() OVER (PARTITION BY place ORDER BY scraped_at, property_id) AS position, property_id, listing_id, url, scraped_at,
+  floor(epoch(TIMESTAMP '2024-07-01' - scraped_at) / 86400)::INT AS age_days
+FROM newest WHERE scraped_at < TIMESTAMP '2024-07-01' - INTERVAL 90 DAY"""
+
+NEIGHBORHOOD_PRICE_MOMENTUM = f"""
+WITH trend AS ({YEARLY_PRICE_TREND})
+SELECT t.year, row_number() OVER (PARTITION BY t.year ORDER BY t.median_ppsf / NULLIF(b.median_ppsf, 0) DESC NULLS LAST, t.city, t.neighborhood) AS position,
+  t.city, t.neighborhood, t.median_ppsf, b.median_ppsf AS previous_ppsf, t.median_ppsf / NULLIF(b.median_ppsf, 0) AS change_ratio
+FROM trend t JOIN trend b ON b.city = t.city AND b.neighborhood = t.neighborhood AND b.year = t.year - 1"""
+
 ALL = {
     "best_investments": BEST_INVESTMENTS,
     "neighborhood_stats": NEIGHBORHOOD_STATS,
@@ -236,4 +289,9 @@ ALL = {
     "crime_scores": CRIME_SCORES,
     "geocode_locations": GEOCODE_LOCATIONS,
     "metric_pair_summary": METRIC_PAIR_SUMMARY,
+    "iqr_outlier_filter": IQR_OUTLIER_FILTER,
+    "comparable_listings": COMPARABLE_LISTINGS,
+    "property_price_history": PROPERTY_PRICE_HISTORY,
+    "stale_listings": STALE_LISTINGS,
+    "neighborhood_price_momentum": NEIGHBORHOOD_PRICE_MOMENTUM,
 }

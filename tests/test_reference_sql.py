@@ -6,11 +6,11 @@ import os
 import duckdb
 import pytest
 
-from propwise.plans import advisor, enrichment, listings, market, reference_sql, valuation
+from propwise.plans import advisor, enrichment, listings, market, monitoring, reference_sql, valuation
 
 TABLES = ["listings_raw", "weather_raw", "news_articles", "gazetteer", "pois", "valuation_requests", "questions"]
 JOBS = {}
-for module in (market, listings, enrichment, valuation, advisor):
+for module in (market, listings, enrichment, valuation, advisor, monitoring):
     for name in reference_sql.ALL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
