@@ -98,18 +98,24 @@ def likeness(pairs: DataFrame) -> DataFrame:
     for c in "ab":
         if f"{c}_cells" not in pairs.columns:
             pairs = pairs.withColumn(f"{c}_cells", sketch(F.col(c), F.lit(CELLS)))
-    changed = F.size("_d.found")
-    both = (F.size("a") + F.size("b") - changed) / 2
-    tried = settled(pairs.withColumn("cells", F.lit(CELLS)).withColumn("_d", difference(F.col("a_cells"), F.col("b_cells"), F.lit(CELLS))).drop("a_cells", "b_cells"))
+    changed = F.col("_d.changed")
+    both = (F.col("_paragraphs") - changed) / 2
+
+    def stored(rows: DataFrame, found: Column) -> DataFrame:
+        """``rows`` with how many digests differ, or null. Only then are their digests needed, and stored, once more."""
+        known = named(found, lambda d: F.struct(F.when(d["whole"], F.size(d["found"])).alias("changed")))
+        return settled(rows.withColumn("_d", known).withColumns({c: F.when(F.col("_d.changed").isNull(), F.col(c)) for c in "ab"})
+                       .drop("a_cells", "b_cells"))
+    tried = stored(pairs.withColumns({"cells": F.lit(CELLS), "_paragraphs": F.size("a") + F.size("b")}), difference(F.col("a_cells"), F.col("b_cells"), F.lit(CELLS)))
     done = None
     while True:
-        known = tried.filter("_d.whole").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d")
+        known = tried.filter("_d.changed is not null").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d", "_paragraphs", "a", "b")
         done = known if done is None else done.union(known)
-        rest = tried.filter("not _d.whole").withColumn("cells", F.greatest(GROWTH * F.col("cells"), 3 * (F.size("a") + F.size("b"))))
+        rest = tried.filter("_d.changed is null").withColumn("cells", F.greatest(GROWTH * F.col("cells"), 3 * F.col("_paragraphs")))
         if rest.isEmpty():
             return done
         # Entries that aren't merged yet subtract just like sketches.
-        tried = settled(rest.withColumn("_d", difference(_entries(F.col("a"), F.col("cells")), _entries(F.col("b"), F.col("cells")), F.col("cells"))))
+        tried = stored(rest, difference(_entries(F.col("a"), F.col("cells")), _entries(F.col("b"), F.col("cells")), F.col("cells")))
 
 
 def with_next(documents: DataFrame) -> DataFrame:
