@@ -106,7 +106,10 @@ def likeness(pairs: DataFrame) -> DataFrame:
         known = named(found, lambda d: F.struct(F.when(d["whole"], F.size(d["found"])).alias("changed")))
         return settled(rows.withColumn("_d", known).withColumns({c: F.when(F.col("_d.changed").isNull(), F.col(c)) for c in "ab"})
                        .drop("a_cells", "b_cells"))
-    tried = stored(pairs.withColumns({"cells": F.lit(CELLS), "_paragraphs": F.size("a") + F.size("b")}), difference(F.col("a_cells"), F.col("b_cells"), F.lit(CELLS)))
+    # As many paragraphs as one text has more than the other differ at least. More than there are cells can't all come out.
+    few = F.abs(F.size("a") - F.size("b")) <= CELLS
+    tried = stored(pairs.withColumns({"cells": F.lit(CELLS), "_paragraphs": F.size("a") + F.size("b")}),
+                   F.when(few, difference(F.col("a_cells"), F.col("b_cells"), F.lit(CELLS))))
     done = None
     while True:
         known = tried.filter("_d.changed is not null").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d", "_paragraphs", "a", "b")
