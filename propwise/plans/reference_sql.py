@@ -3,7 +3,7 @@
 The statements read the landed tables registered as views under their table
 names and are used by the test-suite to check the Spark jobs. They spell out
 the same definitions independently: plain window functions and exact
-``quantile_cont`` where the jobs use skew-safe binned plans.
+``quantile_cont`` where the jobs add up counted values.
 """
 
 # Outer white space in the Unicode sense, as an RE2 class.
