@@ -39,17 +39,18 @@ SHAPES = {
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Encoding: pattern, size of its alphabet, by how much chi-squared (in standard deviations) grows with each character of
-#: ordinary code, and how often a run ends in ordinary code and by chance. The first that fits a string counts.
+#: ordinary code, and how often a run ends in ordinary code and by chance. The first that fits a string counts. Letters of one case are often
+#: long compound words, which have more consonants in a row than identifiers do.
 ENCODINGS = {
     "hex": (r"[0-9a-f]+|[0-9A-F]+", 16, 0.08, 0.10, 0.47),
-    "letters": (r"[a-z]+|[A-Z]+", 26, 0.07, 0.66, 0.31),
+    "letters": (r"[a-z]+|[A-Z]+", 26, 0.07, 0.60, 0.31),
     "mixed letters": (r"[A-Za-z]+", 52, 0.15, 0.27, 0.50),
     "base36": (r"[a-z0-9]+|[A-Z0-9]+", 36, 0.10, 0.13, 0.41),
     "base62": (r"[A-Za-z0-9]+", 62, 0.16, 0.28, 0.62),
     "base64": (r".+", 64, 0.25, 0.26, 0.63),
 }
 KINDS = r"[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+"
-VOWELS = r"(?i)[aeiouy]+|[^aeiouy]+"
+VOWELS = r"(?i)[aeiou]+|[^aeiou]+"
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyz"
 #: Keys from left to right, row by row, ten in each.
 _KEYBOARD = "1234567890qwertyuiopasdfghjkl;zxcvbnm,./"
