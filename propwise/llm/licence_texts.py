@@ -79,7 +79,33 @@ GNU_LICENCES = [
     ("LGPL-2.1", "Lesser ", "2.1", "February 1999"),
     ("LGPL-3.0", "Lesser ", "3", "29 June 2007"),
 ]
-#: Whole licence texts and the headers of source files. Licences of many pages are known by their opening.
+#: One section from the body of each long licence that no other licence has, for copies without the opening.
+SECTIONS = [
+    ("AGPL-3.0", "Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users "
+     "interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding "
+     "Source of your version by providing access to the Corresponding Source from a network server at no charge, through some standard or customary means "
+     "of facilitating copying of software."),
+    ("Apache-2.0", "Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+     "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, "
+     "publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form."),
+    ("GPL-2.0", "You may modify your copy or copies of the Program or any portion of it, thus forming a work based on the Program, and copy and distribute "
+     "such modifications or work under the terms of Section 1 above, provided that you also meet all of these conditions: a) You must cause the modified "
+     "files to carry prominent notices stating that you changed the files and the date of any change."),
+    ("GPL-3.0", "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work licensed under "
+     "version 3 of the GNU Affero General Public License into a single combined work, and to convey the resulting work. The terms of this License will "
+     "continue to apply to the part which is the covered work, but the special requirements of the GNU Affero General Public License, section 13, "
+     "concerning interaction through a network will apply to the combination as such."),
+    ("LGPL-2.1", "You may modify your copy or copies of the Library or any portion of it, thus forming a work based on the Library, and copy and distribute "
+     "such modifications or work under the terms of Section 1 above, provided that you also meet all of these conditions: a) The modified work must "
+     "itself be a software library."),
+    ("LGPL-3.0", "The object code form of an Application may incorporate material from a header file that is part of the Library. You may convey such "
+     "object code under terms of your choice, provided that, if the incorporated material is not limited to numerical parameters, data structure layouts "
+     "and accessors, or small macros, inline functions and templates"),
+    ("MPL-2.0", "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: (a) under intellectual property rights (other than "
+     "patent or trademark) Licensable by such Contributor to use, reproduce, make available, modify, display, perform, distribute, and otherwise exploit "
+     "its Contributions, either on an unmodified basis, with Modifications, or as part of a Larger Work"),
+]
+#: Whole licence texts and the headers of source files. Licences of many pages are known by their opening or one section.
 TEXTS = [
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
@@ -91,4 +117,5 @@ TEXTS = [
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software."),
     *((name, _GNU.format(kind=kind, version=version)) for name, kind, version, _ in GNU_LICENCES),
     *((name, _GNU_OPENING.format(kind=kind, version=version, date=date)) for name, kind, version, date in GNU_LICENCES),
+    *SECTIONS,
 ]
