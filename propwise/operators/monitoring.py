@@ -72,3 +72,27 @@ def request_coverage(context: DataFrame, feed_cities: DataFrame, scores: DataFra
         n.alias("n_requests"), F.count_if("_unvalued").alias("n_unvalued"), F.count_if(crime).alias("n_crime_fallback"),
         F.count_if(amenity).alias("n_amenity_fallback"), (F.count_if("_unvalued") / n).alias("unvalued_share"),
         (F.count_if(crime | amenity) / n).alias("fallback_share"))
+
+
+def market_balance(listings: DataFrame, current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Properties on the market and valuation requests per neighborhood and month.
+
+    A property is on the market from the month of its first scrape to that of its
+    last, at the place of its ``current`` record. Properties with equal places and
+    months are counted before they are spread over the months between.
+    """
+    def month(time: str | Column) -> Column:
+        return F.trunc(F.to_date(time), "month")
+    keys = ["city", "neighborhood", "month"]
+    placed = "city is not null and neighborhood is not null"
+    spans = (listings.where("property_id is not null").groupBy("property_id")
+             .agg(month(F.min("scraped_at")).alias("_first"), month(F.max("scraped_at")).alias("_last")))
+    homes = current.select("property_id", norm("city").alias("city"), norm("neighborhood").alias("neighborhood")).where(placed)
+    alike = homes.join(spans, "property_id").groupBy("city", "neighborhood", "_first", "_last").agg(F.count(F.lit(1)).alias("_n"))
+    listed = (alike.withColumn("month", F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))))
+              .groupBy(*keys).agg(F.sum("_n").alias("n_listed"), F.sum(F.when(F.col("month") == F.col("_first"), F.col("_n"))).alias("n_new")))
+    asked = (requests.select(norm("city").alias("city"), norm("neighborhood").alias("neighborhood"), month("requested_at").alias("month"))
+             .where(placed).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_requests")))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_listed", "n_new", "n_requests")]
+    return (listed.join(asked, keys, "full").select(*keys, *counts)
+            .withColumn("requests_per_listing", safe_div(F.col("n_requests"), F.col("n_listed"))))

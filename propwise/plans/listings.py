@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.functions import split_hash
-from propwise.operators import cleaning, market
+from propwise.operators import cleaning, identity, market
 from propwise.operators.feeds import merge_feeds
 from propwise.operators.history import price_history
 from propwise.plans.common import serving
@@ -107,3 +107,7 @@ def distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listings_in_location(spark: SparkSession, tables_dir: str, city: str = "varunapur",
                          neighborhood: str = "LOTUS LAYOUT ") -> DataFrame:
     return market.listings_in_location(serving(spark, tables_dir), city, neighborhood)
+
+
+def identify_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.identify_properties(Tables(spark, tables_dir).listings)

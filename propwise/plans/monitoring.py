@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.operators import geo, monitoring
+from propwise.operators import geo, monitoring, projections
 from propwise.operators.crime import news_cities
-from propwise.plans import listings, market, valuation
+from propwise.plans import enrichment, listings, market, valuation
 from propwise.plans.common import serving
 from propwise.sources.stages import read_stage, settled, write_stage
 from propwise.sources.tables import Tables
@@ -37,3 +37,15 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     context = t.requests.join(valuation.valuation_context(spark, tables_dir).select("request_id", "neighborhood_rank"), "request_id")
     return monitoring.request_coverage(context, news_cities(t.news), valuation.amenity_scores(spark, tables_dir))
+
+
+def market_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return monitoring.market_balance(t.listings, listings.current_listings(spark, tables_dir), t.requests)
+
+
+def price_projections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projections from the serving rows that aren't outliers."""
+    kept = enrichment.iqr_outlier_filter(spark, tables_dir).select("listing_id")
+    return projections.price_projections(settled(serving(spark, tables_dir).join(kept, "listing_id")
+                                                 .select("city", "neighborhood", "date", "price_per_sqft")))

@@ -266,6 +266,33 @@ SELECT t.year, row_number() OVER (PARTITION BY t.year ORDER BY t.median_ppsf / N
   t.city, t.neighborhood, t.median_ppsf, b.median_ppsf AS previous_ppsf, t.median_ppsf / NULLIF(b.median_ppsf, 0) AS change_ratio
 FROM trend t JOIN trend b ON b.city = t.city AND b.neighborhood = t.neighborhood AND b.year = t.year - 1"""
 
+MARKET_BALANCE = f"""
+WITH spans AS (
+  SELECT property_id, date_trunc('month', min(scraped_at)) AS first_month, date_trunc('month', max(scraped_at)) AS last_month,
+         {_norm("arg_max(struct_pack(x := city), (scraped_at, listing_id)).x")} AS city,
+         {_norm("arg_max(struct_pack(x := neighborhood), (scraped_at, listing_id)).x")} AS neighborhood
+  FROM listings_raw WHERE property_id IS NOT NULL GROUP BY property_id),
+events AS (
+  SELECT city, neighborhood, m AS month, 1 AS listed, CAST(m = first_month AS INTEGER) AS new, 0 AS asked
+  FROM (SELECT *, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS m FROM spans)
+  UNION ALL
+  SELECT {_norm('city')}, {_norm('neighborhood')}, date_trunc('month', requested_at), 0, 0, 1 FROM valuation_requests)
+SELECT city, neighborhood, CAST(month AS DATE) AS month, CAST(sum(listed) AS BIGINT) AS n_listed, CAST(sum(new) AS BIGINT) AS n_new,
+       CAST(sum(asked) AS BIGINT) AS n_requests, sum(asked) / NULLIF(sum(listed), 0) AS requests_per_listing
+FROM events WHERE city IS NOT NULL AND neighborhood IS NOT NULL GROUP BY ALL"""
+
+PRICE_PROJECTIONS = f"""
+WITH {SERVING_ROWS},
+kept AS (SELECT * FROM serving WHERE city IS NOT NULL AND neighborhood IS NOT NULL AND listing_id IN (SELECT listing_id FROM ({IQR_OUTLIER_FILTER}))),
+months AS (
+  SELECT city, neighborhood, date_diff('month', DATE '2024-07-01', date_trunc('month', date)) AS x, ln(quantile_cont(price_per_sqft, 0.5)) AS y
+  FROM kept WHERE date < DATE '2024-07-01' GROUP BY ALL HAVING quantile_cont(price_per_sqft, 0.5) > 0),
+trends AS (
+  SELECT city, neighborhood, count(*) AS n, regr_intercept(y, x) AS now, regr_slope(y, x) AS slope FROM months GROUP BY ALL)
+SELECT city, neighborhood, coalesce(n, 0) AS n_months, CASE WHEN n >= 12 THEN exp(now) END AS current_ppsf,
+       CASE WHEN n >= 12 THEN exp(now + 12 * slope) END AS projected_ppsf, CASE WHEN n >= 12 THEN exp(12 * slope) END AS growth_ratio
+FROM (SELECT city, neighborhood FROM kept GROUP BY ALL HAVING count(*) > 5) LEFT JOIN trends USING (city, neighborhood)"""
+
 ALL = {
     "best_investments": BEST_INVESTMENTS,
     "neighborhood_stats": NEIGHBORHOOD_STATS,
@@ -294,4 +321,6 @@ ALL = {
     "property_price_history": PROPERTY_PRICE_HISTORY,
     "stale_listings": STALE_LISTINGS,
     "neighborhood_price_momentum": NEIGHBORHOOD_PRICE_MOMENTUM,
+    "market_balance": MARKET_BALANCE,
+    "price_projections": PRICE_PROJECTIONS,
 }
