@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.operators import geo, monitoring, projections
+from propwise.operators import geo, monitoring, price_index, projections
 from propwise.operators.crime import news_cities
 from propwise.plans import enrichment, listings, market, valuation
 from propwise.plans.common import serving
@@ -49,3 +49,7 @@ def price_projections(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = enrichment.iqr_outlier_filter(spark, tables_dir).select("listing_id")
     return projections.price_projections(settled(serving(spark, tables_dir).join(kept, "listing_id")
                                                  .select("city", "neighborhood", "date", "price_per_sqft")))
+
+
+def city_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_index.city_price_index(Tables(spark, tables_dir).listings)
