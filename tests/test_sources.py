@@ -1,12 +1,13 @@
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from propwise.operators.cleaning import MissingColumnsError
 from propwise.sources.csv_files import ingest_listings_csv, read_listings_csv, write_listings_csv
-from propwise.sources.stages import built_once, current_version, old_versions, read_stage, write_stage
+from propwise.sources.stages import built_once, current_version, old_versions, read_stage, side_by_side, write_stage
 from propwise.sources.tables import LISTINGS_SCHEMA, read_table
 
 
@@ -106,3 +107,13 @@ def test_builds_follow_their_inputs(spark, tmp_path):
     assert built_once(spark.newSession(), "made_up", [source], build) == first and built == [first]
     spark.range(4).write.mode("overwrite").parquet(source)
     assert built_once(spark, "made_up", [source], build) == built[1] != first
+
+
+def test_independent_steps_run_side_by_side(spark):
+    """Each step waits for the other, so one after the other would end in an error."""
+    both = threading.Barrier(2, timeout=30)
+
+    def count(n):
+        both.wait()
+        return spark.range(n).count()
+    assert side_by_side(spark, lambda: count(5), lambda: count(6)) == [5, 6]
