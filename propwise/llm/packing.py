@@ -25,6 +25,8 @@ from propwise.llm.shared import settled, texts_of
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: Texts that a worker holds as Python objects at once.
+TEXTS_AT_ONCE = 500
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, _block int, _nth long"
 
 
@@ -74,10 +76,12 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, folder: s
     TOKENIZER_DIR names on each worker. ``_block`` and ``_nth`` number the
     pieces of one length within a task.
     """
+    at_once = TEXTS_AT_ONCE
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(os.path.join(folder or os.environ["TOKENIZER_DIR"], vocabulary))
         block, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for batch in batches:
+        for batch in (b.slice(k, at_once) for b in batches for k in range(0, b.num_rows, at_once)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
                 ids = encode(text) + bytes(4)
