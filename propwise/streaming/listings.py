@@ -12,6 +12,10 @@ from propwise.sources.tables import LISTINGS_SCHEMA
 from propwise.streaming.common import read_log, read_stream, run_to_end, start, write_batch
 
 
+#: Records of the update log that one task brings together by property, about.
+RECORDS_PER_TASK = 200_000
+
+
 def run_listing_upsert(spark: SparkSession, source_dir: str, out_dir: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Upsert every batch of scraped records into the current listing table.
@@ -35,10 +39,15 @@ def run_listing_upsert(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_log(spark, os.path.join(out_dir, "updates"), LISTINGS_SCHEMA)
-    return current_listings(log.select(*LISTINGS_SCHEMA.fieldNames()))
-
+    """The newest record of each property in the log.
 
+    A long log is dealt out to as many more tasks. No property has more records there than there were batches.
+    """
+    log = read_log(spark, os.path.join(out_dir, "updates"), LISTINGS_SCHEMA).select(*LISTINGS_SCHEMA.fieldNames())
+    tasks = -(-log.count() // RECORDS_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(tasks, "property_id")
+    return current_listings(log)
 
 
 def run_listing_quarantine(spark: SparkSession, source_dir: str, out_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from propwise.operators.cleaning import current_listings, quarantine_reasons
 from propwise.sources.tables import LISTINGS_SCHEMA, NEWS_SCHEMA, WEATHER_SCHEMA
 from propwise.streaming import feeds, listings
+from propwise.streaming.common import write_batch
 
 
 def listing_rows(n=400, seed=2):
@@ -65,6 +66,16 @@ def test_upsert_and_quarantine_survive_restart(spark):
     assert clean.count() + q.select("listing_id").distinct().count() == len(rows)
 
 
+def test_a_long_log_is_read_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listings, "RECORDS_PER_TASK", 10)
+    rows = spark.createDataFrame(listing_rows(), LISTINGS_SCHEMA)
+    for batch in range(3):
+        write_batch(current_listings(rows.where(F.col("listing_id") % 3 == batch)), str(tmp_path / "updates"), batch)
+    got = listings.current_table(spark, str(tmp_path))
+    assert got.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(got.collect(), key=str) == sorted(current_listings(rows).collect(), key=str)
+
+
 def test_latest_weather_and_crime_counts(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     t0 = dt.datetime(2024, 1, 1)
