@@ -92,7 +92,7 @@ def likeness(pairs: DataFrame) -> DataFrame:
 
     Fingerprints of ``CELLS`` cells are subtracted first, those in ``a_cells`` and
     ``b_cells`` if the rows have them. Only pairs whose differences don't all come
-    out are sketched again, with three cells for each paragraph, then more, until
+    out are sketched again, with two cells for each paragraph, then more, until
     they do. ``cells`` tells how many it took. Two texts without paragraphs are alike (1).
     """
     for c in "ab":
@@ -114,7 +114,7 @@ def likeness(pairs: DataFrame) -> DataFrame:
     while True:
         known = tried.filter("_d.changed is not null").withColumn("near", F.coalesce(F.try_divide(both, both + changed), F.lit(1.0))).drop("_d", "_paragraphs", "a", "b")
         done = known if done is None else done.union(known)
-        rest = tried.filter("_d.changed is null").withColumn("cells", F.greatest(GROWTH * F.col("cells"), 3 * F.col("_paragraphs")))
+        rest = tried.filter("_d.changed is null").withColumn("cells", F.greatest(GROWTH * F.col("cells"), 2 * F.col("_paragraphs")))
         if rest.isEmpty():
             return done
         # Entries that aren't merged yet subtract just like sketches.
