@@ -8,7 +8,8 @@ Documents whose prefixes hold frequent n-grams, and so would meet many
 candidates, get longer prefixes and need as many more matches. So do long
 documents, whose many prefix n-grams meet unrelated documents by chance.
 
-Large groups of near copies are never compared pair by pair. First each
+Of documents with equal sets, the one with the smallest id stands for the
+others. Large groups of near copies are never compared pair by pair. First each
 n-gram's documents are compared with one of them, if they meet it through enough
 n-grams; the links found there join most of a group. Only pairs of documents
 that are then still in different components are compared in full, so no link
@@ -22,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwise.llm.components import components
@@ -39,8 +40,8 @@ PER_MATCH = 50
 FEW_DOCUMENTS = 16
 #: N-grams counted in more documents than this aren't gathered in one task to see which of those are of similar size.
 MANY_DOCUMENTS = 1000
-#: Bits, in parts of 32,768, of the filter that tells tasks which documents to compare.
-FILTER_PARTS = 256
+#: Bits, in parts of 32,768, of the filters that tell tasks which documents to compare or to leave out.
+FILTER_PARTS = 1024
 #: Documents whose n-grams are made at once.
 _SLICE = 500
 
@@ -115,11 +116,42 @@ def _survey(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(run, "id long, n long, key binary, parities array<long>")
 
 
-def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Prefix n-grams: ``gram``, its document's ``id``, size ``n`` and ``matches`` needed, its position ``pos``."""
+def _slot() -> Column:
+    """The bit of a filter that stands for ``id``."""
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_PARTS * 32768))
+
+
+def _filter_bits(ids: DataFrame) -> np.ndarray:
+    """A filter with the bit of every ``id`` set, a row of bytes for each part."""
+    parts = (ids.select(_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bits = np.zeros((FILTER_PARTS + 1, 4096), np.uint8)
+    for r in parts:
+        bits[r["part"]] = np.frombuffer(bytes(r["bits"]), np.uint8)
+    return bits
+
+
+def _with_places(documents: DataFrame) -> DataFrame:
+    """(id, text) of documents with an id, and where a filter has their bits."""
+    return (documents.filter("doc_id is not null").withColumn("id", F.col("doc_id")).withColumn("slot", _slot())
+            .select("id", "text", F.bitmap_bucket_number("slot").alias("part"), F.bitmap_bit_position("slot").alias("position")))
+
+
+def _having_bit(batch: pa.RecordBatch, bits: bytes, value: int) -> pa.RecordBatch:
+    """The rows of a batch made by ``_with_places`` whose bit has this value."""
+    part, position = (batch.column(k).to_numpy(zero_copy_only=False) for k in (2, 3))
+    found = np.frombuffer(bits, np.uint8).reshape(-1, 4096)[part, position // 8] >> (position % 8).astype(np.uint8) & 1
+    return batch.filter(pa.array(found == value))
+
+
+def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarray, counts: np.ndarray, left_out: bytes) -> DataFrame:
+    """Prefix n-grams: ``gram``, its document's ``id``, size ``n`` and ``matches`` needed, its position ``pos``.
+
+    Documents whose bit is set in the filter ``left_out`` give none.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in _sliced(batches):
+        for batch in (_having_bit(b, left_out, 0) for b in _sliced(batches)):
             parts = []
             for doc_id, grams, _, first in _first_copies(batch, width, seen):
                 n = len(grams)
@@ -143,7 +175,7 @@ def _prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarr
                 types = (np.int64, np.int64, np.int32, np.int32, np.int32, bool)
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, types, strict=True)],
                                                  names=["gram", "id", "n", "matches", "pos", "many"])
-    return documents.mapInArrow(run, "gram long, id long, n int, matches int, pos int, many boolean")
+    return _with_places(documents).mapInArrow(run, "gram long, id long, n int, matches int, pos int, many boolean")
 
 
 def _could_link(a: str, b: str, percent: int, matches: str):
@@ -160,26 +192,14 @@ def _few_differences(a: str, b: str, percent: int):
 
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b), a settled table, whose sets are similar enough."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_PARTS * 32768))
-    parts = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).select(slot.alias("slot"))
-             .groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    wanted = np.zeros((FILTER_PARTS + 1, 4096), np.uint8)
-    for r in parts:
-        wanted[r["part"]] = np.frombuffer(bytes(r["bits"]), np.uint8)
-    bits = wanted.tobytes()
+    bits = _filter_bits(pairs.select(F.col("a").alias("id")).union(pairs.select("b"))).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(bits, np.uint8).reshape(-1, 4096)
-        for batch in _sliced(batches):
-            part, position = (batch.column(k).to_numpy(zero_copy_only=False) for k in (2, 3))
-            hit = known[part, position // 8] >> (position % 8).astype(np.uint8) & 1
-            batch = batch.filter(pa.array(hit.astype(bool)))
+        for batch in (_having_bit(b, bits, 1) for b in _sliced(batches)):
             if batch.num_rows:
                 sets = [s.view(np.int64) for s in _sets(texts_of(batch.column(1)), width)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "grams"])
-    placed = (documents.filter("doc_id is not null").withColumn("id", F.col("doc_id")).withColumn("slot", slot)
-              .select("id", "text", F.bitmap_bucket_number("slot").alias("part"), F.bitmap_bit_position("slot").alias("position")))
-    sets = placed.mapInArrow(run, "id long, grams array<long>")
+    sets = _with_places(documents).mapInArrow(run, "id long, grams array<long>")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -208,15 +228,16 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
                      .select("id", "first").distinct())
     # An id with several sets keeps its n-grams: those of its other sets aren't in the first copy.
     several = rows.filter("n > 0 and id is not null").groupBy("id").agg((F.min("key") != F.max("key")).alias("several")).filter("several").select("id")
-    moved = copies.join(several, "id", "left_anti")
+    spare = settled(copies.join(several, "id", "left_anti").select("id"))
+    # Where a bit also stands for a document that is needed, a spare copy stays and is compared like any other.
+    left_out = (_filter_bits(spare) & ~_filter_bits(rows.filter("n > 0 and id is not null").join(spare, "id", "left_anti"))).tobytes()
 
     # An n-gram links a document only to others of similar size, and if there are any, the next smaller or larger one is.
     # Frequent n-grams needn't be gathered for that.
     by_size = Window.partitionBy("gram", F.when(F.col("many"), F.col("id"))).orderBy("n")
     similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
-    shared = _prefixes(documents, width, percent, frequent, counts).withColumn("similar", similar).filter("many or similar")
-    shared = settled(shared.join(moved, "id", "left")
-                     .select("gram", F.coalesce("first", "id").alias("id"), "n", "matches", "pos"))
+    shared = settled(_prefixes(documents, width, percent, frequent, counts, left_out).withColumn("similar", similar)
+                     .filter("many or similar").select("gram", "id", "n", "matches", "pos"))
 
     hubs = shared.groupBy("gram").agg(F.min(F.struct((F.col("pos") / F.col("n")).alias("place"), "id", "n", "pos")).alias("h"))
     hubs = hubs.select("gram", "h.id", "h.n", "h.pos")
