@@ -16,6 +16,9 @@ from propwise.llm import credentials, jaccard_join, jobs, mixing, packing, toxic
 from propwise.llm.shared import DOCUMENT_COLUMNS, open_to_workers, settled, table, word_count
 from propwise.sources.workspace import new_run_dir
 
+#: Fewer than packing alone remembers: its workers share an executor with what earlier stages hold, and keep their words afterwards.
+REMEMBERED_WORDS = 250_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold, by a model from the labelled ones among them."""
@@ -61,7 +64,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences."""
     open_to_workers(spark)
-    return packing.pack(packing.token_pieces(docs, jobs.VOCABULARY, jobs.SEQUENCE_TOKENS), jobs.SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(docs, jobs.VOCABULARY, jobs.SEQUENCE_TOKENS, remembered=REMEMBERED_WORDS)
+    return packing.pack(pieces, jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from propwise.llm.shared import settled, texts_of
 
-#: Distinct words whose ids a worker remembers before it starts afresh.
+#: Distinct words whose ids a worker remembers, about 220 bytes each; then it forgets the later half, as frequent words come early.
 REMEMBERED_WORDS = 1_000_000
 #: Texts that a worker holds as Python objects at once.
 TEXTS_AT_ONCE = 500
@@ -36,11 +37,12 @@ class WordIds:
     Ids are remembered per word, so each distinct word is tokenized about once.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
 
     def _learn(self, words: list[bytes]) -> None:
         """Full stops and commas after a letter are tokens of their own, so stems are looked up without them."""
@@ -56,30 +58,32 @@ class WordIds:
         """Little-endian unsigned 32-bit ids."""
         words = text.split()
         if missing := [w for w in set(words) if w not in self.known]:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                missing = list(set(words))
+            if len(self.known) > self.remembered:
+                self.known = dict(islice(self.known.items(), self.remembered // 2))
+                missing = [w for w in set(words) if w not in self.known]
             self._learn(missing)
         return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def word_ids(path: str, remembered: int) -> WordIds:
+    return WordIds(path, remembered)
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, folder: str | None = None) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: str, capacity: int, folder: str | None = None,
+                 remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Tokenize (doc_id, text) and cut what is longer than ``capacity`` tokens.
 
     Each document's ids end with id 0, so a null or empty text is one token.
     ``vocabulary`` is a file in ``folder``, by default the folder that
     TOKENIZER_DIR names on each worker. ``_block`` and ``_nth`` number the
-    pieces of one length within a task.
+    pieces of one length within a task. With fewer ``remembered`` words a
+    worker takes less memory and more time.
     """
     at_once = TEXTS_AT_ONCE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(os.path.join(folder or os.environ["TOKENIZER_DIR"], vocabulary))
+        encode = word_ids(os.path.join(folder or os.environ["TOKENIZER_DIR"], vocabulary), remembered)
         block, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in (b.slice(k, at_once) for b in batches for k in range(0, b.num_rows, at_once)):
             rows = []
