@@ -141,6 +141,8 @@ def right_vectors(diagonal: np.ndarray, above: np.ndarray, values: np.ndarray) -
     if size == 1:
         return np.ones((1, len(values)))
     factors, vectors, first = _Twisted(diagonal, above, values), np.zeros((size, len(values))), 0
+    # Beside an exact value, rounding errors along the vectors already found would outgrow the next one.
+    beside = _Twisted(diagonal, above, values * (1 + 64 * _EPS))
     for j, value in enumerate(values):
         if j and values[j - 1] - value > _CLOSE * values[j - 1]:
             first = j
@@ -153,7 +155,7 @@ def right_vectors(diagonal: np.ndarray, above: np.ndarray, values: np.ndarray) -
             others = vectors[:, first:j]
             x = np.random.default_rng(j).normal(size=size)
             for _ in range(5):
-                x = factors.solve(x - others @ (others.T @ x), j)
+                x = beside.solve(x - others @ (others.T @ x), j)
                 x /= np.linalg.norm(x)
             for _ in range(2):
                 x -= others @ (others.T @ x)
